@@ -1,0 +1,25 @@
+"""Joins against lookup tables.
+
+A lookup side is broadcast only after its size has been checked; beyond the
+bound the join is left to the optimizer (a shuffled join, which adaptive
+execution may still turn into a broadcast at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side broadcast by hint, in rows.
+BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Equi-join ``big`` with ``lookup`` on ``key``; NULL keys never match.
+
+    The lookup side is counted first (one cheap aggregate over a small
+    table) and broadcast when it has at most ``max_rows`` rows."""
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return big.join(lookup, key, how)
