@@ -160,3 +160,56 @@ def older_write_wins(log: DataFrame) -> DataFrame:
 
 def current_objects(log: DataFrame) -> DataFrame:
     return bucket_state(log)
+
+
+# Reference SQL (DuckDB dialect) over the tables as views, used by the tests
+# to check the operators above.
+
+CURRENT_OBJECTS_SQL = """
+WITH ranked AS (
+  SELECT object_key, landing_id, landed_at,
+         strlen(coalesce(body, ''))::BIGINT AS size_bytes,
+         row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) AS rn,
+         count(*) OVER (PARTITION BY object_key) AS writes
+  FROM raw_landings)
+SELECT object_key, landing_id, landed_at, writes, size_bytes FROM ranked WHERE rn = 1
+"""
+
+HOT_KEYS_SQL = """
+WITH s AS (
+  SELECT CASE WHEN position('location_id=' IN object_key) > 0
+              THEN split_part(substr(object_key, position('location_id=' IN object_key) + 12), '/', 1)
+         END AS station
+  FROM raw_landings)
+SELECT station, count(*) AS writes,
+       count(*) / (SELECT count(*) FROM raw_landings)::DOUBLE AS share
+FROM s GROUP BY station ORDER BY writes DESC, station ASC NULLS LAST LIMIT 5
+"""
+
+LANDING_VOLUME_DAILY_SQL = """
+WITH w AS (
+  SELECT object_key, strlen(coalesce(body, '')) AS size,
+         CAST(timezone('UTC', landed_at) AS DATE) AS day,
+         row_number() OVER (PARTITION BY object_key ORDER BY landed_at, landing_id) AS k
+  FROM raw_landings)
+SELECT day, count(*) AS writes, count(DISTINCT object_key) AS keys, sum(size)::BIGINT AS bytes,
+       count(*) FILTER (WHERE k > 1) AS rewrites
+FROM w GROUP BY day
+"""
+
+OBJECT_INVENTORY_SQL = """
+WITH ranked AS (
+  SELECT object_key, strlen(coalesce(body, ''))::BIGINT AS size_bytes,
+         row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) AS rn,
+         count(*) OVER (PARTITION BY object_key) AS writes
+  FROM raw_landings),
+p AS (
+  SELECT CASE WHEN position('/' IN object_key) > 0
+              THEN substr(object_key, 1, position('/' IN object_key)) ELSE object_key END AS prefix,
+         string_split(object_key, '/')[-1] AS last, size_bytes, writes
+  FROM ranked WHERE rn = 1)
+SELECT prefix,
+       CASE WHEN position('.' IN last) > 0 THEN lower(string_split(last, '.')[-1]) ELSE '' END AS suffix,
+       count(*) AS objects, sum(size_bytes)::BIGINT AS bytes, sum(writes)::BIGINT AS writes
+FROM p GROUP BY ALL
+"""

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from obslake.functions.json_rules import HOURLY_FIELDS, MISSING
 from obslake.functions.values import as_date, as_hour
-from obslake.operators.series import RAW_SCHEMA, inspected, observations_with_lineage, yields_rows
+from obslake.operators.series import (
+    RAW_SCHEMA,
+    inspected,
+    observations_with_lineage,
+    yields_rows,
+)
 
 
 def schema_contract(objects: DataFrame) -> DataFrame:
@@ -36,32 +41,46 @@ def document_completeness(objects: DataFrame) -> DataFrame:
 
     ``expected_hours`` is 24 per day of the period, ``rows`` the typed rows
     (the longest array), ``valid_hours`` the distinct parsed hours inside the
-    period."""
+    period.  Only the ``time`` array is unnested (``explode_outer`` keeps
+    documents whose time array is empty); the per-document counts are then
+    one grouped aggregate over narrow rows.
+    """
     docs = inspected(objects).filter(yields_rows()).select(
         "object_key", F.from_json("body", RAW_SCHEMA).alias("doc")
     )
     start = as_date(F.col("doc._ingestion.start_date"))
     end = as_date(F.col("doc._ingestion.end_date"))
-    sizes = [F.size(F.col(f"doc.hourly.{n}")) for n in HOURLY_FIELDS]
-    rows = F.greatest(*sizes)
-    lo = F.to_timestamp(start)
-    hi = F.to_timestamp(F.date_add(end, 1))
-    hours = F.transform(F.col("doc.hourly.time"), lambda t: as_hour(t))
-    inside = F.filter(hours, lambda h: h.isNotNull() & (h >= lo) & (h < hi))
-    expected = F.when(
-        start.isNotNull() & end.isNotNull() & (end >= start),
-        (F.datediff(end, start) + 1) * 24,
-    )
-    judged = docs.select(
+    rows = F.greatest(*[F.size(F.col(f"doc.hourly.{n}")) for n in HOURLY_FIELDS])
+    hours = docs.select(
         "object_key",
-        expected.cast("long").alias("expected_hours"),
+        start.alias("start"),
+        end.alias("end"),
         rows.cast("long").alias("rows"),
-        F.size(F.array_distinct(inside)).cast("long").alias("valid_hours"),
+        F.explode_outer("doc.hourly.time").alias("time"),
+    ).withColumn("hour", as_hour(F.col("time")))
+    h = F.col("hour")
+    inside = (h >= F.to_timestamp("start")) & (h < F.to_timestamp(F.date_add("end", 1)))
+    expected = F.when(
+        F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("end") >= F.col("start")),
+        (F.datediff("end", "start") + 1) * 24,
+    )
+    judged = (
+        hours.groupBy("object_key", "start", "end", "rows")
+        .agg(F.count_distinct(F.when(inside, h)).alias("valid_hours"))
+        .select(
+            "object_key",
+            expected.cast("long").alias("expected_hours"),
+            "rows",
+            F.col("valid_hours").cast("long").alias("valid_hours"),
+        )
     )
     return judged.filter(
-        F.col("expected_hours").isNull()
-        | (F.col("expected_hours") != F.col("rows"))
-        | (F.col("expected_hours") != F.col("valid_hours"))
+        (F.col("rows") > 0)
+        & (
+            F.col("expected_hours").isNull()
+            | (F.col("expected_hours") != F.col("rows"))
+            | (F.col("expected_hours") != F.col("valid_hours"))
+        )
     )
 
 
