@@ -98,12 +98,13 @@ def raw_objects(log: DataFrame) -> DataFrame:
     return current_bodies(log).filter(is_raw_key(F.col("object_key")))
 
 
-def scan_landing_root(spark: SparkSession, root: str) -> DataFrame:
+def scan_landing_root(spark: SparkSession, root: str, key_prefix: str = "") -> DataFrame:
     """A landing log read from files under ``root`` (any Hadoop file system).
 
-    Each file is one object; its key is the path relative to ``root``, its
-    landing time the file's modification time.  Spark's file sources skip
-    zero-byte files, so empty objects do not appear here.
+    Each file is one object; its key is ``key_prefix`` followed by the path
+    relative to ``root``, its landing time the file's modification time.
+    Spark's file sources skip hidden files and zero-byte files, so those do
+    not appear here.
     """
     ensure_utc(spark)
     base = root.rstrip("/")
@@ -123,7 +124,10 @@ def scan_landing_root(spark: SparkSession, root: str) -> DataFrame:
         )
         .select(
             F.xxhash64("__q").alias("landing_id"),
-            F.substring(F.col("__q"), F.length(F.col("__p")) + 2, 1 << 20).alias("object_key"),
+            F.concat(
+                F.lit(key_prefix),
+                F.substring(F.col("__q"), F.length(F.col("__p")) + 2, 1 << 20),
+            ).alias("object_key"),
             "landed_at",
             "body",
         )
