@@ -181,17 +181,18 @@ def newest_first() -> list[F.Column]:
     ]
 
 
-def latest_per_key(rows: DataFrame, keys=KEY, order=None) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys=KEY, order=None, keep=()) -> DataFrame:
     """Keep the best row per key (NULL keys form their own group).
 
     ``row_number() == 1`` lets Spark insert a partial window group limit
     before the shuffle, so a key repeated many times is cut down map-side.
-    Returns the input columns plus calendar parts, without lineage.
+    Returns the FACT columns (observations plus calendar parts) and any
+    columns named in ``keep``.
     """
     order = order or newest_first()
     window = Window.partitionBy(*keys).orderBy(*order)
     best = rows.withColumn("__rn", F.row_number().over(window)).filter(F.col("__rn") == 1)
-    return with_calendar(best.drop("__rn")).select(*FACT_COLUMNS)
+    return with_calendar(best.drop("__rn")).select(*FACT_COLUMNS, *keep)
 
 
 def fact_rows(objects: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def catalog_counts(spark: SparkSession, database: str) -> DataFrame:
     fact_row = fact.agg(
         F.lit(FACT_DIR).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(*PARTITION_COLUMNS).alias("partitions"),
+        F.count_distinct(F.struct(*PARTITION_COLUMNS)).alias("partitions"),
     )
     dim_row = dim.agg(
         F.lit(DIMENSION_DIR).alias("table_name"),

@@ -7,7 +7,6 @@ therefore pinned to UTC before any query is planned.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,18 +47,9 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with Python file APIs."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def path_exists(uri: str) -> bool:
-    return os.path.exists(local_path(uri))
+def hadoop_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether a path exists, through the Hadoop file system of its URI."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))

@@ -49,3 +49,47 @@ def load_day(spark: SparkSession, tables_dir: str, day: str = "2024-12-18") -> D
     lake = Lake(spark, tables_dir)
     root = scratch_dir(spark, "lake")
     return run(spark, lake.locations, lake.responses, lake.log, root, day, _database_for(root))
+
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """A file-stream path for one table of the folder.
+
+    The file stream source needs a folder or a glob; this pattern matches the
+    table whether it is stored as one Parquet file or as a folder of parts."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def raw_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing validator applied to the notification stream; all verdicts."""
+    from obslake.streaming.jobs import audit_notifications
+
+    lake = Lake(spark, tables_dir)
+    root = scratch_dir(spark, "audit-stream")
+    return audit_notifications(
+        spark, stream_source(tables_dir, "object_events"), lake.events.schema, lake.bodies,
+        f"{root}/verdicts", f"{root}/checkpoint",
+    )
+
+
+def notification_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per hour of event time and event name, from the stream."""
+    from obslake.streaming.jobs import notification_rate
+
+    lake = Lake(spark, tables_dir)
+    root = scratch_dir(spark, "rate-stream")
+    return notification_rate(
+        spark, stream_source(tables_dir, "object_events"), lake.events.schema,
+        f"{root}/rates", f"{root}/checkpoint",
+    )
+
+
+def stream_upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest row per station hour, upserted from every landed write."""
+    from obslake.streaming.jobs import upsert_fact
+
+    lake = Lake(spark, tables_dir)
+    root = scratch_dir(spark, "upsert-stream")
+    return upsert_fact(
+        spark, stream_source(tables_dir, "raw_landings"), lake.log.schema,
+        f"{root}/fact", f"{root}/checkpoint",
+    )
