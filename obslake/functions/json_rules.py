@@ -87,12 +87,17 @@ def _inspect_one(body):
     return (True, True, True, None, [])
 
 
-@F.pandas_udf(INSPECTION)
-def _inspect_batch(bodies: pd.Series) -> pd.DataFrame:
+def _inspect_series(bodies: pd.Series) -> pd.DataFrame:
     rows = [_inspect_one(b) for b in bodies]
     return pd.DataFrame(rows, columns=[f.name for f in INSPECTION.fields])
 
 
+# Declared non-deterministic only so that the optimizer keeps a filter on
+# the verdict where it is written: pushed below a join it would parse every
+# write, including the replaced ones the join removes.
+_inspect_batch = F.pandas_udf(_inspect_series, INSPECTION).asNondeterministic()
+
+
 def inspect_json(body: Column | str) -> Column:
     """Struct column describing a body.
 

@@ -51,7 +51,7 @@ class Lake:
 
     @cached_property
     def bodies(self) -> DataFrame:
-        return current_bodies(self.log, self.state)
+        return current_bodies(self.log)
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from obslake.functions.json_rules import HOURLY_FIELDS, MISSING
 from obslake.functions.values import as_date, as_hour
-from obslake.operators.series import (
-    RAW_SCHEMA,
-    inspected,
-    observations_with_lineage,
-    yields_rows,
-)
+from obslake.operators.series import inspected, observations_with_lineage, parse_documents
 
 
 def schema_contract(objects: DataFrame) -> DataFrame:
@@ -45,9 +40,7 @@ def document_completeness(objects: DataFrame) -> DataFrame:
     documents whose time array is empty); the per-document counts are then
     one grouped aggregate over narrow rows.
     """
-    docs = inspected(objects).filter(yields_rows()).select(
-        "object_key", F.from_json("body", RAW_SCHEMA).alias("doc")
-    )
+    docs = parse_documents(objects)
     start = as_date(F.col("doc._ingestion.start_date"))
     end = as_date(F.col("doc._ingestion.end_date"))
     rows = F.greatest(*[F.size(F.col(f"doc.hourly.{n}")) for n in HOURLY_FIELDS])

@@ -20,7 +20,6 @@ from obslake.functions.values import (
     as_double,
     as_hour,
     as_instant,
-    as_int,
     temperature_band,
 )
 
@@ -36,8 +35,9 @@ ENVELOPE_FIELDS = (
     "fetched_at",
 )
 
-# Every value is declared as text: a typed JSON schema would turn a whole
-# array NULL because of one bad element.
+NUMERIC_FIELDS = HOURLY_FIELDS[1:]
+
+# Every value declared as text: the exact reading of a document.
 RAW_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -51,6 +51,22 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# The fast reading: numeric arrays declared as doubles, parsed natively.  One
+# element that is not a number (say the text "21,5") turns its whole array
+# NULL, and such documents are read again with RAW_SCHEMA.
+TYPED_SCHEMA = T.StructType(
+    [
+        RAW_SCHEMA["_ingestion"],
+        T.StructField(
+            "hourly",
+            T.StructType(
+                [T.StructField("time", T.ArrayType(T.StringType()))]
+                + [T.StructField(n, T.ArrayType(T.DoubleType())) for n in NUMERIC_FIELDS]
+            ),
+        ),
+    ]
+)
+
 KEY = ("location_id", "observed_at")
 
 OBSERVATION_COLUMNS = (
@@ -91,6 +107,29 @@ def yields_rows(chk: str = "chk") -> F.Column:
     return problem.isNull() | (problem == F.lit(RAGGED))
 
 
+def read_document(body) -> F.Column:
+    """Struct column ``doc``: the envelope as text and the hourly arrays,
+    ``time`` as text and the five measures as doubles.
+
+    Numbers are parsed natively by the typed reading; a document whose typed
+    arrays came back incomplete is read as text and its elements cast one by
+    one, which gives the same values for numbers and NULL for anything else.
+    """
+    typed = F.from_json(body, TYPED_SCHEMA)
+    complete = F.lit(True)
+    for n in HOURLY_FIELDS:
+        complete = complete & typed["hourly"][n].isNotNull()
+    text = F.from_json(body, RAW_SCHEMA)
+    from_text = F.struct(
+        text["_ingestion"].alias("_ingestion"),
+        F.struct(
+            text["hourly"]["time"].alias("time"),
+            *[F.transform(text["hourly"][n], as_double).alias(n) for n in NUMERIC_FIELDS],
+        ).alias("hourly"),
+    )
+    return F.when(complete, typed).otherwise(from_text)
+
+
 def parse_documents(objects: DataFrame) -> DataFrame:
     """RAW objects that yield rows, with the parsed document ``doc``.
 
@@ -99,12 +138,7 @@ def parse_documents(objects: DataFrame) -> DataFrame:
     return (
         inspected(objects)
         .filter(yields_rows())
-        .select(
-            "object_key",
-            "landing_id",
-            "landed_at",
-            F.from_json("body", RAW_SCHEMA).alias("doc"),
-        )
+        .select("object_key", "landing_id", "landed_at", read_document(F.col("body")).alias("doc"))
     )
 
 
@@ -134,11 +168,11 @@ def typed_rows(exploded: DataFrame) -> DataFrame:
         as_double(F.col("env.latitude")).alias("latitude"),
         as_double(F.col("env.longitude")).alias("longitude"),
         as_hour(e["time"]).alias("observed_at"),
-        as_double(e["temperature_2m"]).alias("temperature_c"),
-        as_int(e["relative_humidity_2m"]).alias("humidity_pct"),
-        as_double(e["precipitation"]).alias("precipitation_mm"),
-        as_int(e["weather_code"]).alias("weather_code"),
-        as_double(e["wind_speed_10m"]).alias("wind_speed_kmh"),
+        e["temperature_2m"].alias("temperature_c"),
+        e["relative_humidity_2m"].try_cast("int").alias("humidity_pct"),
+        e["precipitation"].alias("precipitation_mm"),
+        e["weather_code"].try_cast("int").alias("weather_code"),
+        e["wind_speed_10m"].alias("wind_speed_kmh"),
         as_instant(F.col("env.fetched_at")).alias("ingested_at"),
         "object_key",
         "landing_id",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obslake.operators.series import DESCRIPTIVE, DIMENSION_COLUMNS, KEY, PUBLISHED_FACT_COLUMNS
+from obslake.operators.series import DESCRIPTIVE, DIMENSION_COLUMNS, PUBLISHED_FACT_COLUMNS
 
 
 def finite(col: str) -> Column:
@@ -154,7 +154,7 @@ def monthly_location_summary(fact: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("hours"),
             *_temperature_stats(),
             F.sum(p).alias("precipitation_mm"),
-            F.count_if(p > 0).alias("wet_hours"),
+            F.count_if((p > 0) & ~F.isnan(p)).alias("wet_hours"),
         )
     )
 
@@ -316,14 +316,20 @@ def temperature_quantiles_monthly(fact: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def distinct_station_hours_approx(rows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and an HLL estimate of distinct station hours per month."""
+def distinct_station_hours_approx(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Rows and an estimate of distinct station hours per month.
+
+    A DataSketches HLL sketch per month (``2**lg_config_k`` buckets, relative
+    error about 0.4% at the default, exact for small months) is built map-side
+    and merged, so only one small binary sketch per month and task is
+    shuffled.  Keys are hashed to 64 bits first; a NULL station is a value."""
+    key = F.xxhash64(F.coalesce(F.col("location_id"), F.lit("\u0000")), F.col("observed_at"))
     return (
         rows.filter(F.col("observed_at").isNotNull())
         .groupBy(F.year("observed_at").alias("year"), F.month("observed_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(F.struct(*KEY), rsd).cast("double").alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias(
                 "station_hours_estimate"
             ),
         )

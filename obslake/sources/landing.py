@@ -70,15 +70,40 @@ def bucket_state(log: DataFrame) -> DataFrame:
     )
 
 
-def current_bodies(log: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def winning_writes(log: DataFrame) -> DataFrame:
+    """``object_key, landing_id, landed_at`` of the winning write per key,
+    decided on narrow columns only (no body is read)."""
+    return (
+        log.select("object_key", F.struct("landed_at", "landing_id").alias("w"))
+        .groupBy("object_key")
+        .agg(F.max("w").alias("w"))
+        .select("object_key", F.col("w.landing_id").alias("landing_id"),
+                F.col("w.landed_at").alias("landed_at"))
+    )
+
+
+def spread_if_coarse(df: DataFrame, source: DataFrame, key: str = "landing_id") -> DataFrame:
+    """Hash-spread ``df`` over the cluster when ``source`` is read in fewer
+    splits than the cluster has task slots.
+
+    Parsing bodies is the heaviest per-row work of the lake.  A log stored in
+    few large row groups would otherwise be parsed by a handful of tasks;
+    a log of many splits (any large table) is left as it is, so no shuffle
+    is added at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
+def current_bodies(log: DataFrame) -> DataFrame:
     """The winning write of every key with its body.
 
-    Columns: ``object_key, landing_id, landed_at, body, writes, size_bytes``.
-    """
-    if state is None:
-        state = bucket_state(log)
-    winners = state.select("landing_id", "writes", "size_bytes")
-    return log.select(*LOG_COLUMNS).join(winners, "landing_id", "inner")
+    Columns: ``landing_id, object_key, landed_at, body``.  The log is
+    semi-joined with the winners' ids, so only winning bodies go on."""
+    winners = winning_writes(log).select("landing_id")
+    bodies = log.select(*LOG_COLUMNS).join(winners, "landing_id", "left_semi")
+    return spread_if_coarse(bodies, log)
 
 
 def is_raw_key(key) -> F.Column:
