@@ -61,27 +61,35 @@ def day_filter(year: int, month: int, day: int | None = None) -> Column:
     return cond
 
 
-def city_month_summary(fact: DataFrame, dim: DataFrame, year: int, month: int) -> DataFrame:
-    """Per city of the joined dimension rows, for one month.
-
-    The fact is first reduced to one row per station (sum and count of the
-    measures), so the join with the dimension moves one row per station
-    instead of one per hour.  A station with k dimension rows contributes k
-    times, exactly as the row-level join would.
+def city_month_summary(fact: DataFrame, year: int, month: int) -> DataFrame:
+    """Per city of the dimension rows joined to one month of FACT.
+
+    The dimension is the distinct (location_id, city, state, latitude,
+    longitude) of all FACT rows, so one grouped pass over FACT yields both
+    sides of the join: per station, the month's sums and counts and the set
+    of its dimension tuples.  Each tuple then stands for one dimension row;
+    a station with k tuples contributes its month k times, exactly as the
+    row-level join would.  The sets are bounded by attribute variants and
+    are built map-side, and no join or second pass over FACT is needed.
     """
+    in_month = day_filter(year, month)
+    t, p = F.col("temperature_c"), F.col("precipitation_mm")
     per_station = (
-        fact.filter(day_filter(year, month))
+        fact.filter(F.col("location_id").isNotNull())
         .groupBy("location_id")
         .agg(
-            F.sum("temperature_c").alias("t_sum"),
-            F.count("temperature_c").alias("t_n"),
-            F.sum("precipitation_mm").alias("p_sum"),
-            F.count("precipitation_mm").alias("p_n"),
+            F.count_if(in_month).alias("n"),
+            F.sum(F.when(in_month, t)).alias("t_sum"),
+            F.count(F.when(in_month, t)).alias("t_n"),
+            F.sum(F.when(in_month, p)).alias("p_sum"),
+            F.count(F.when(in_month, p)).alias("p_n"),
+            F.collect_set(F.struct(*DESCRIPTIVE)).alias("dims"),
         )
+        .filter(F.col("n") > 0)
     )
-    joined = per_station.join(dim.select("location_id", "city"), "location_id", "inner")
+    joined = per_station.select("t_sum", "t_n", "p_sum", "p_n", F.explode("dims").alias("d"))
     return (
-        joined.groupBy("city")
+        joined.groupBy(F.col("d.city").alias("city"))
         .agg(
             (F.sum("t_sum") / F.when(F.sum("t_n") > 0, F.sum("t_n"))).alias("t"),
             F.when(F.sum("p_n") > 0, F.sum("p_sum")).alias("p"),

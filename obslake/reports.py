@@ -115,8 +115,7 @@ def city_month_summary(
     spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 1
 ) -> DataFrame:
     """Mean temperature and total precipitation per city for one month."""
-    lake = Lake(spark, tables_dir)
-    return summaries.city_month_summary(lake.fact, lake.dimension, year, month)
+    return summaries.city_month_summary(Lake(spark, tables_dir).fact, year, month)
 
 
 def group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
