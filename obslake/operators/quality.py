@@ -99,3 +99,22 @@ def enforce(metrics: dict) -> None:
     """The gate: any invalid row stops publication."""
     if metrics.get("invalid_count", 0):
         raise QualityGateError(metrics)
+
+
+def quality_by_station(rows: DataFrame) -> DataFrame:
+    """Quality counts per station before deduplication.
+
+    ``row_count``, ``invalid_count`` and ``duplicate_count`` (rows minus
+    distinct hours) per ``location_id`` (NULL is one station), and
+    ``invalid_share``, so the feeds that block publication stand out.  Each
+    column sums to the matching whole-table count."""
+    return (
+        _per_key(rows)
+        .groupBy("location_id")
+        .agg(
+            F.sum("n").cast("long").alias("row_count"),
+            F.sum("bad").cast("long").alias("invalid_count"),
+            F.sum(F.col("n") - 1).cast("long").alias("duplicate_count"),
+        )
+        .withColumn("invalid_share", F.col("invalid_count") / F.col("row_count"))
+    )

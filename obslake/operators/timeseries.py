@@ -123,3 +123,25 @@ def revised_hours(rows: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def station_completeness(fact: DataFrame) -> DataFrame:
+    """Per station: span of its whole-hour series and how much of it is there.
+
+    ``first_hour`` and ``last_hour``, ``expected_hours`` (every hour between
+    them, inclusive), ``present_hours``, ``missing_hours`` and
+    ``completeness``; ``missing_hours`` equals the sum of the station's gap
+    lengths in :func:`hourly_gaps`.  One grouped aggregate, no window."""
+    whole = _series(fact).filter(F.col("observed_at") == F.date_trunc("hour", "observed_at"))
+    span = (F.unix_micros(F.max("observed_at")) - F.unix_micros(F.min("observed_at"))) / HOUR_US
+    return (
+        whole.groupBy("location_id")
+        .agg(
+            F.min("observed_at").alias("first_hour"),
+            F.max("observed_at").alias("last_hour"),
+            (span + 1).cast("long").alias("expected_hours"),
+            F.count(F.lit(1)).alias("present_hours"),
+        )
+        .withColumn("missing_hours", F.col("expected_hours") - F.col("present_hours"))
+        .withColumn("completeness", F.col("present_hours") / F.col("expected_hours"))
+    )

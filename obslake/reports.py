@@ -58,6 +58,11 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_keys(Lake(spark, tables_dir).rows)
 
 
+def quality_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts per station before deduplication."""
+    return quality.quality_by_station(Lake(spark, tables_dir).rows)
+
+
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FACT: the newest row per station hour."""
     return Lake(spark, tables_dir).fact
@@ -242,6 +247,11 @@ def hourly_temperature_change(spark: SparkSession, tables_dir: str) -> DataFrame
     return timeseries.hourly_temperature_change(Lake(spark, tables_dir).fact)
 
 
+def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: expected, present and missing hours of its series."""
+    return timeseries.station_completeness(Lake(spark, tables_dir).fact)
+
+
 def result_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """A header row and the first FACT rows in key order, as text."""
     from obslake.operators.preview import text_preview
@@ -305,6 +315,11 @@ def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.fetch_outcomes(lake.locations, lake.runs, lake.responses)
 
 
+def source_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and requested day: replies, errors, timeouts, latency."""
+    return runs.source_latency_profile(Lake(spark, tables_dir).responses)
+
+
 def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run periods whose latest run has not succeeded."""
     return runs.pending_runs(Lake(spark, tables_dir).runs)

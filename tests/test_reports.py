@@ -419,3 +419,163 @@ def test_preview_renders_text(spark, data):
         assert r["values"][0] == f["location_id"]
         o = f["observed_at"]
         assert r["values"][1] == (o.strftime("%Y-%m-%d %H:%M:%S") if o else None)
+
+
+def test_quality_by_station_sums_to_totals(spark, data):
+    tables_dir, _, rows, _, _ = data
+    per = defaultdict(list)
+    for r in rows:
+        per[r["location_id"]].append(r)
+    want = []
+    for loc, rs in per.items():
+        keys = {(r["location_id"], r["observed_at"]) for r in rs}
+        bad = sum(brute.invalid(r) for r in rs)
+        want.append({"location_id": loc, "row_count": len(rs), "invalid_count": bad,
+                     "duplicate_count": len(rs) - len(keys), "invalid_share": bad / len(rs)})
+    assert_same(_collect(reports.quality_by_station(spark, tables_dir)), want, list(want[0]),
+                key=["location_id"])
+
+
+def test_station_completeness_agrees_with_gaps(spark, data):
+    tables_dir, _, _, fact, _ = data
+    got = {r.location_id: r for r in reports.station_completeness(spark, tables_dir).collect()}
+    gaps = defaultdict(int)
+    for g in reports.hourly_gaps(spark, tables_dir).collect():
+        gaps[g.location_id] += g.hours
+    for loc, r in got.items():
+        assert r.missing_hours == gaps[loc]
+        assert r.expected_hours == r.present_hours + r.missing_hours
+    hours = defaultdict(set)
+    for f in fact:
+        o = f["observed_at"]
+        if f["location_id"] and o and o.minute == 0 and o.second == 0 and o.microsecond == 0:
+            hours[f["location_id"]].add(o)
+    assert {k: len(v) for k, v in hours.items()} == {k: r.present_hours for k, r in got.items()}
+
+
+def test_approximate_reports_within_their_error(spark, data):
+    tables_dir, _, rows, fact, _ = data
+    months = defaultdict(list)
+    for r in fact:
+        if _finite(r["temperature_c"]) and r["observed_at"]:
+            months[(r["year"], r["month"])].append(r["temperature_c"])
+    got = {(r.year, r.month): r for r in reports.temperature_quantiles_monthly(spark, tables_dir).collect()}
+    assert set(got) == set(months)
+    for k, vals in months.items():
+        vals.sort()
+        n = len(vals)
+        assert got[k].n == n
+        for q, v in ((0.25, got[k].p25), (0.5, got[k].p50), (0.75, got[k].p75)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1e-9
+    keys = defaultdict(set)
+    count = defaultdict(int)
+    for r in rows:
+        if r["observed_at"]:
+            m = (r["observed_at"].year, r["observed_at"].month)
+            keys[m].add((r["location_id"], r["observed_at"]))
+            count[m] += 1
+    est = {(r.year, r.month): r for r in reports.distinct_station_hours_approx(spark, tables_dir).collect()}
+    assert set(est) == set(keys)
+    for m, k in keys.items():
+        assert est[m].rows == count[m]
+        assert abs(est[m].station_hours_estimate - len(k)) <= 0.02 * len(k)
+
+
+def test_write_and_fetch_time_reports(spark, data):
+    import json as _json
+
+    tables_dir, log, _, _, _ = data
+
+    def fetched(body):
+        try:
+            v = _json.loads(body)
+        except (ValueError, TypeError):
+            return None
+        if not isinstance(v, dict) or not isinstance(v.get("_ingestion"), dict):
+            return None
+        return brute.to_instant(brute.text(v["_ingestion"].get("fetched_at")))
+
+    want = []
+    for w in log:
+        f = fetched(w["body"])
+        if f is not None:
+            lag = (brute.utc(w["landed_at"]) - f).total_seconds() / 3600
+            if lag > 24:
+                want.append({"landing_id": w["landing_id"], "object_key": w["object_key"],
+                             "fetched_at": f, "landed_at": w["landed_at"], "lag_hours": lag})
+    cols = ["landing_id", "object_key", "fetched_at", "landed_at", "lag_hours"]
+    assert_same(_collect(reports.late_landings(spark, tables_dir)), want, cols, key=["landing_id"])
+
+    per = defaultdict(list)
+    for w in log:
+        per[w["object_key"]].append(w)
+    want = []
+    low = datetime.min.replace(tzinfo=timezone.utc)
+    for k, ws in per.items():
+        cur = max(ws, key=lambda w: (w["landed_at"], w["landing_id"]))
+        cf = fetched(cur["body"])
+        newest = max(ws, key=lambda w: (fetched(w["body"]) is not None, fetched(w["body"]) or low,
+                                        w["landing_id"]))
+        nf = fetched(newest["body"])
+        if (cf is not None and nf is not None and cf < nf) or (cf is None and nf is not None):
+            want.append({"object_key": k, "current_landing_id": cur["landing_id"],
+                         "current_fetched_at": cf, "newest_landing_id": newest["landing_id"],
+                         "newest_fetched_at": nf})
+    cols = ["object_key", "current_landing_id", "current_fetched_at", "newest_landing_id",
+            "newest_fetched_at"]
+    assert_same(_collect(reports.older_write_wins(spark, tables_dir)), want, cols,
+                key=["object_key"])
+
+
+def test_schema_contract_and_orphans(spark, data):
+    import json as _json
+    from urllib.parse import unquote_to_bytes
+
+    tables_dir, log, _, _, _ = data
+    want = []
+    for k, o in brute.current_objects(log).items():
+        if not brute.is_raw(k):
+            continue
+        try:
+            v = _json.loads(o["body"])
+        except (ValueError, TypeError):
+            want.append({"object_key": k, "problem": "unparseable", "missing": []})
+            continue
+        if not isinstance(v, dict):
+            want.append({"object_key": k, "problem": "not_object", "missing": []})
+            continue
+        missing = []
+        if not isinstance(v.get("_ingestion"), dict):
+            missing.append("_ingestion")
+        h = v.get("hourly")
+        if not isinstance(h, dict):
+            missing.append("hourly")
+        else:
+            missing += [f"hourly.{n}" for n in brute.HOURLY if not isinstance(h.get(n), list)]
+        if missing:
+            want.append({"object_key": k, "problem": "missing", "missing": sorted(missing)})
+        elif len({len(h[n]) for n in brute.HOURLY}) > 1:
+            want.append({"object_key": k, "problem": "ragged", "missing": []})
+    got = {r.object_key: (r.problem, list(r.missing)) for r in reports.schema_contract(spark, tables_dir).collect()}
+    assert got == {w["object_key"]: (w["problem"], w["missing"]) for w in want}
+
+    written = {w["object_key"] for w in log}
+    events = brute.load(tables_dir, "object_events")
+    seen, want = set(), set()
+    for m in events:
+        if m["message_id"] in seen:
+            continue
+        seen.add(m["message_id"])
+        for i, rec in enumerate(m["records"], start=1):
+            raw = rec["s3"]["object"]["key"]
+            try:
+                k = unquote_to_bytes(raw.replace("+", " ")).decode("utf-8")
+            except UnicodeDecodeError:
+                k = raw
+            if k not in written:
+                want.add((m["message_id"], i, k, rec["eventName"]))
+    got = {(r.message_id, r.record_index, r.object_key, r.event_name)
+           for r in reports.orphan_notifications(spark, tables_dir).collect()}
+    assert got == want
