@@ -103,11 +103,23 @@ def city_month_summary(fact: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
-def fact_dimension_join(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Published fact columns followed by the dimension's attributes."""
-    published = fact.select(*PUBLISHED_FACT_COLUMNS)
-    return published.join(dim, "location_id", "inner").select(
-        *PUBLISHED_FACT_COLUMNS, *DESCRIPTIVE
+def fact_dimension_join(fact: DataFrame) -> DataFrame:
+    """FACT joined to its location dimension on ``location_id``.
+
+    Published fact columns followed by the dimension row's attributes; a
+    station with k dimension rows yields k rows per fact row.  The dimension
+    is derived from FACT itself, so instead of building FACT twice the
+    station's distinct attribute tuples are gathered with a window over the
+    station (FACT holds one row per station hour, so a station's partition
+    is bounded by its hours, not by how often it was fetched) and unnested.
+    """
+    station = Window.partitionBy("location_id")
+    tuples = F.collect_set(F.struct(*DESCRIPTIVE)).over(station)
+    return (
+        fact.filter(F.col("location_id").isNotNull())
+        .select(*PUBLISHED_FACT_COLUMNS, tuples.alias("dims"))
+        .select(*PUBLISHED_FACT_COLUMNS, F.explode("dims").alias("d"))
+        .select(*PUBLISHED_FACT_COLUMNS, *[F.col(f"d.{c}").alias(c) for c in DESCRIPTIVE])
     )
 
 

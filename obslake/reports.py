@@ -130,8 +130,7 @@ def group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_dimension_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FACT joined to the location dimension on the station id."""
-    lake = Lake(spark, tables_dir)
-    return summaries.fact_dimension_join(lake.fact, lake.dimension)
+    return summaries.fact_dimension_join(Lake(spark, tables_dir).fact)
 
 
 def master_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -579,3 +579,25 @@ def test_schema_contract_and_orphans(spark, data):
     got = {(r.message_id, r.record_index, r.object_key, r.event_name)
            for r in reports.orphan_notifications(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_fact_dimension_join_multiplies_by_dimension_rows(spark, data):
+    tables_dir, _, _, fact, dim = data
+    per = defaultdict(list)
+    for d in dim:
+        per[d[0]].append(d)
+    cols = ["location_id", "observed_at", "temperature_c", "year", "month", "day", "city", "state",
+            "latitude", "longitude"]
+    want = []
+    for r in fact:
+        if r["location_id"] is None:
+            continue
+        for d in per[r["location_id"]]:
+            want.append(dict({c: r[c] for c in cols[:6]}, city=d[1], state=d[2], latitude=d[3],
+                             longitude=d[4]))
+    df = reports.fact_dimension_join(spark, tables_dir)
+    assert df.columns == ["location_id", "observed_at", "temperature_c", "humidity_pct",
+                          "precipitation_mm", "weather_code", "wind_speed_kmh", "ingested_at",
+                          "temperature_band", "year", "month", "day", "city", "state",
+                          "latitude", "longitude"]
+    assert_same(_collect(df), want, cols)
