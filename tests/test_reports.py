@@ -601,3 +601,40 @@ def test_fact_dimension_join_multiplies_by_dimension_rows(spark, data):
                           "temperature_band", "year", "month", "day", "city", "state",
                           "latitude", "longitude"]
     assert_same(_collect(df), want, cols)
+
+
+def test_fetch_outcomes_replay_attempts(spark, data):
+    import json as _json
+
+    tables_dir = data[0]
+    stations = [r["location_id"] for r in brute.load(tables_dir, "locations")]
+    runs = brute.load(tables_dir, "load_runs")
+    periods = {(r["start_date"], r["end_date"]) for r in runs if r["state"] == "queued"}
+    replies = {}
+    for r in sorted(brute.load(tables_dir, "source_responses"), key=lambda r: r["response_id"]):
+        replies.setdefault((r["location_id"], r["start_date"], r["end_date"], r["attempt"]), r)
+
+    def ok(r):
+        if r is None or r["status_code"] != 200:
+            return False
+        try:
+            v = _json.loads(r["body"])
+        except (ValueError, TypeError):
+            return False
+        return isinstance(v, dict) and "hourly" in v
+
+    want = []
+    for s in stations:
+        for start, end in periods:
+            attempts, landed, status = 3, False, None
+            for a in (1, 2, 3):
+                r = replies.get((s, start, end, a))
+                status = r["status_code"] if r else None
+                if ok(r):
+                    attempts, landed = a, True
+                    break
+            want.append({"location_id": s, "start_date": start, "end_date": end,
+                         "attempts": attempts, "landed": landed, "status_code": status})
+    cols = ["location_id", "start_date", "end_date", "attempts", "landed", "status_code"]
+    assert_same(_collect(reports.fetch_outcomes(spark, tables_dir)), want, cols,
+                key=["location_id", "start_date", "end_date"])
