@@ -6,9 +6,11 @@ can reuse identical exchanges):
 
 ``log``        every write to the landing bucket (``raw_landings``)
 ``state``      current objects: the winning write per key, writes, size
+``current(f)`` ``f`` applied to the winning write of every key only (see
+               :func:`obslake.sources.landing.current_results`)
 ``bodies``     current objects with their bodies
-``raw``        the RAW subset of ``bodies``
-``rows_lineage`` typed observations with the write they came from
+``rows_lineage`` typed observations of the current RAW objects, with the
+               write they came from
 ``rows``       typed observations (13 columns), before deduplication
 ``fact``       FACT: the newest row per station hour, with year/month/day
 ``dimension``  distinct location tuples of FACT
@@ -19,7 +21,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from obslake.operators.series import (
     OBSERVATION_COLUMNS,
@@ -29,14 +30,22 @@ from obslake.operators.series import (
 from obslake.operators.summaries import location_dimension
 from obslake.session import ensure_utc
 from obslake.sources import tables
-from obslake.sources.landing import bucket_state, current_bodies, is_raw_key
+from obslake.sources.landing import (
+    WINNER_BROADCAST_ROWS,
+    bucket_state,
+    current_results,
+    only_raw,
+    winners_are_small,
+)
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 winner_broadcast_rows: int = WINNER_BROADCAST_ROWS):
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
+        self.winner_broadcast_rows = winner_broadcast_rows
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
@@ -50,16 +59,25 @@ class Lake:
         return bucket_state(self.log)
 
     @cached_property
-    def bodies(self) -> DataFrame:
-        return current_bodies(self.log)
+    def small_winners(self) -> bool:
+        """Whether the winning ids fit the broadcast bound (checked once)."""
+        return winners_are_small(self.log, self.winner_broadcast_rows)
+
+    def current(self, per_write) -> DataFrame:
+        """``per_write`` applied to the current object of every key."""
+        return current_results(self.log, per_write, self.small_winners)
+
+    def current_raw(self, per_write) -> DataFrame:
+        """``per_write`` applied to the current RAW objects only."""
+        return self.current(lambda writes: per_write(only_raw(writes)))
 
     @cached_property
-    def raw(self) -> DataFrame:
-        return self.bodies.filter(is_raw_key(F.col("object_key")))
+    def bodies(self) -> DataFrame:
+        return self.current(lambda writes: writes)
 
     @cached_property
     def rows_lineage(self) -> DataFrame:
-        return observations_with_lineage(self.raw)
+        return self.current_raw(observations_with_lineage)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -44,19 +44,19 @@ def hot_keys(log: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def raw_audit(log: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Verdict per bucket key: the key rule, then the strict JSON rule.
+def raw_audit(writes: DataFrame) -> DataFrame:
+    """Verdict per write: the key rule, then the strict JSON rule.
 
-    ``bodies`` is the current-object frame with bodies; only keys that pass
-    the key rule have their body inspected.
+    Applied to the current object of every key it is the bucket audit.  Only
+    bodies whose key passes the key rule are judged.  Keeps ``landing_id``.
     """
     key_ok = key_contract(F.col("object_key"))
-    checked = bodies.select("object_key", "body").withColumn(
+    checked = writes.select("landing_id", "object_key", "body").withColumn(
         "valid", F.when(key_ok, inspect_json("body")["valid"])
     )
     reason = F.when(~key_ok, F.lit("key")).when(~F.col("valid"), F.lit("json"))
     return checked.select(
-        "object_key", reason.isNull().alias("accepted"), reason.alias("reason")
+        "landing_id", "object_key", reason.isNull().alias("accepted"), reason.alias("reason")
     )
 
 

@@ -17,11 +17,12 @@ from obslake.operators.series import inspected, observations_with_lineage, parse
 
 def schema_contract(objects: DataFrame) -> DataFrame:
     """One row per RAW object with a problem: unparseable, not an object,
-    missing members or ragged arrays."""
+    missing members or ragged arrays.  Keeps ``landing_id``."""
     return (
         inspected(objects)
         .filter(F.col("chk.problem").isNotNull())
         .select(
+            "landing_id",
             "object_key",
             F.col("chk.problem").alias("problem"),
             F.when(F.col("chk.problem") == MISSING, F.col("chk.missing"))
@@ -38,13 +39,16 @@ def document_completeness(objects: DataFrame) -> DataFrame:
     (the longest array), ``valid_hours`` the distinct parsed hours inside the
     period.  Only the ``time`` array is unnested (``explode_outer`` keeps
     documents whose time array is empty); the per-document counts are then
-    one grouped aggregate over narrow rows.
+    one grouped aggregate over narrow rows, keyed by the write
+    (``landing_id``, which it keeps) so that replaced writes of a key are
+    never counted together with the current one.
     """
     docs = parse_documents(objects)
     start = as_date(F.col("doc._ingestion.start_date"))
     end = as_date(F.col("doc._ingestion.end_date"))
     rows = F.greatest(*[F.size(F.col(f"doc.hourly.{n}")) for n in HOURLY_FIELDS])
     hours = docs.select(
+        "landing_id",
         "object_key",
         start.alias("start"),
         end.alias("end"),
@@ -58,9 +62,10 @@ def document_completeness(objects: DataFrame) -> DataFrame:
         (F.datediff("end", "start") + 1) * 24,
     )
     judged = (
-        hours.groupBy("object_key", "start", "end", "rows")
+        hours.groupBy("landing_id", "object_key", "start", "end", "rows")
         .agg(F.count_distinct(F.when(inside, h)).alias("valid_hours"))
         .select(
+            "landing_id",
             "object_key",
             expected.cast("long").alias("expected_hours"),
             "rows",
@@ -78,12 +83,12 @@ def document_completeness(objects: DataFrame) -> DataFrame:
 
 
 def affected_days(objects: DataFrame, since: str) -> DataFrame:
-    """UTC days of observations carried by objects whose winning write
-    landed after ``since``."""
+    """UTC days of observations carried by the given objects whose write
+    landed after ``since``, with ``landing_id`` (one row per write and day)."""
     recent = objects.filter(F.col("landed_at") > F.to_timestamp(F.lit(since)))
     return (
         observations_with_lineage(recent)
         .filter(F.col("observed_at").isNotNull())
-        .select(F.to_date("observed_at").alias("day"))
+        .select("landing_id", F.to_date("observed_at").alias("day"))
         .distinct()
     )

@@ -29,7 +29,7 @@ from obslake.plans.ingest import ingest_period
 from obslake.plans.maintenance import add_partition, register_tables
 from obslake.plans.publish import dimension_path, fact_path, merge_dimension, write_fact
 from obslake.session import ensure_utc
-from obslake.sources.landing import LOG_COLUMNS, current_bodies, is_raw_key, scan_landing_root
+from obslake.sources.landing import LOG_COLUMNS, current_results, only_raw, scan_landing_root
 
 RESULT_SCHEMA = (
     "day date, requests bigint, landed bigint, failed bigint, fact_rows bigint, "
@@ -37,11 +37,12 @@ RESULT_SCHEMA = (
 )
 
 
-def bucket_after_landing(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
-    """Current RAW objects of the landing log plus the files under root/raw."""
+def rows_after_landing(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Typed rows (with lineage) of the current RAW objects of the landing
+    log plus the files under root/raw."""
     landed = scan_landing_root(spark, f"{root.rstrip('/')}/raw", key_prefix="raw/")
     writes = log.select(*LOG_COLUMNS).unionByName(landed.select(*LOG_COLUMNS))
-    return current_bodies(writes).filter(is_raw_key(F.col("object_key")))
+    return current_results(writes, lambda w: observations_with_lineage(only_raw(w)))
 
 
 def load_day(
@@ -66,8 +67,7 @@ def load_day(
         F.count_if(F.col("landed")).alias("landed"),
     ).first()
 
-    objects = bucket_after_landing(spark, log, base)
-    rows = observations_with_lineage(objects).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows_after_landing(spark, log, base).persist(StorageLevel.MEMORY_AND_DISK)
     on_day = F.to_date("observed_at") == F.to_date(F.lit(day))
     covering = rows.filter(on_day).select("landing_id").distinct()
     gated = rows.join(covering, "landing_id", "left_semi")

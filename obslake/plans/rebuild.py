@@ -36,7 +36,7 @@ from obslake.plans.publish import (
     write_report,
 )
 from obslake.session import ensure_utc
-from obslake.sources.landing import current_bodies, is_raw_key
+from obslake.sources.landing import current_bodies, current_results, is_raw_key, only_raw
 
 REPORT_SCHEMA = (
     "row_count bigint, invalid_count bigint, duplicate_count bigint, "
@@ -77,12 +77,23 @@ def raw_objects_from_log(log: DataFrame) -> DataFrame:
     return current_bodies(log).filter(is_raw_key(F.col("object_key")))
 
 
-def curate(objects: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
-    """Typed rows -> (fact, dimension, metrics), gated.
+def rows_from_log(log: DataFrame) -> DataFrame:
+    """Typed rows (with lineage) of the current RAW objects of a landing log.
+
+    Parses only the winning writes when their ids can be broadcast, and
+    otherwise parses map-side and keeps the winners' rows, so bodies are
+    never shuffled."""
+    return current_results(log, lambda writes: observations_with_lineage(only_raw(writes)))
+
+
+def curate(objects: DataFrame | None = None, rows: DataFrame | None = None):
+    """RAW objects or their typed rows -> (fact, dimension, metrics), gated.
 
     Raises :class:`QualityGateError` carrying the metrics when any row is
     invalid; nothing has been written at that point."""
-    rows = observations_with_lineage(objects).persist(StorageLevel.MEMORY_AND_DISK)
+    if rows is None:
+        rows = observations_with_lineage(objects)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     metrics = quality_metrics(rows).first().asDict()
     metrics["output_row_count"] = metrics["row_count"] - metrics["duplicate_count"]
     try:
@@ -96,30 +107,33 @@ def curate(objects: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
 
 def rebuild_lake(
     spark: SparkSession,
-    objects: DataFrame,
+    objects: DataFrame | None,
     curated_path: str,
     quality_path: str,
     checked_at: str | None = None,
+    rows: DataFrame | None = None,
 ) -> dict:
-    """Publish fact, dimension and report from RAW ``objects``.
+    """Publish fact, dimension and report from RAW ``objects`` (or their
+    typed ``rows``).
 
     Returns the report (the four counts and ``checked_at``).  On invalid
     rows raises :class:`QualityGateError` and writes nothing."""
-    fact, dim, metrics = curate(objects)
+    fact, dim, metrics = curate(objects, rows)
     write_fact(fact, fact_path(curated_path))
     write_dimension(dim, dimension_path(curated_path))
     report = write_report(spark, metrics, quality_path, checked_at)
     return report
 
 
-def rebuild_report(spark: SparkSession, objects: DataFrame, curated_path: str,
-                   quality_path: str, checked_at: str | None = None) -> DataFrame:
+def rebuild_report(spark: SparkSession, objects: DataFrame | None, curated_path: str,
+                   quality_path: str, checked_at: str | None = None,
+                   rows: DataFrame | None = None) -> DataFrame:
     """Run :func:`rebuild_lake` and return its outcome as one row.
 
     ``published`` is true when the tables were written; when the gate
     stopped the run the row carries the counts that stopped it."""
     try:
-        report = rebuild_lake(spark, objects, curated_path, quality_path, checked_at)
+        report = rebuild_lake(spark, objects, curated_path, quality_path, checked_at, rows)
         published = True
     except QualityGateError as exc:
         report, published = exc.metrics, False
@@ -146,10 +160,11 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName("obslake-rebuild").getOrCreate()
     ensure_utc(spark)
     if args.raw_log:
-        objects = raw_objects_from_log(spark.read.parquet(args.raw_path))
+        rows = rows_from_log(spark.read.parquet(args.raw_path))
+        report = rebuild_lake(spark, None, args.curated_path, args.quality_path, rows=rows)
     else:
         objects = read_raw_files(spark, args.raw_path)
-    report = rebuild_lake(spark, objects, args.curated_path, args.quality_path)
+        report = rebuild_lake(spark, objects, args.curated_path, args.quality_path)
     print(report)
 
 

@@ -35,7 +35,7 @@ def typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW documents that would be dropped or padded by unpacking."""
-    return documents.schema_contract(Lake(spark, tables_dir).raw)
+    return Lake(spark, tables_dir).current_raw(documents.schema_contract).drop("landing_id")
 
 
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,12 +82,14 @@ def affected_days(
     spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
 ) -> DataFrame:
     """Observation days an incremental load must rewrite after ``since``."""
-    return documents.affected_days(Lake(spark, tables_dir).raw, since)
+    found = Lake(spark, tables_dir).current_raw(lambda w: documents.affected_days(w, since))
+    return found.select("day").distinct()
 
 
 def document_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW documents whose hours do not match their period one for one."""
-    return documents.document_completeness(Lake(spark, tables_dir).raw)
+    lake = Lake(spark, tables_dir)
+    return lake.current_raw(documents.document_completeness).drop("landing_id")
 
 
 def revised_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +270,7 @@ def current_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-contract and strict-JSON verdict for every bucket object."""
-    lake = Lake(spark, tables_dir)
-    return bucket.raw_audit(lake.log, lake.bodies)
+    return Lake(spark, tables_dir).current(bucket.raw_audit).drop("landing_id")
 
 
 def hot_keys(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -96,14 +96,47 @@ def spread_if_coarse(df: DataFrame, source: DataFrame, key: str = "landing_id")
     return df
 
 
-def current_bodies(log: DataFrame) -> DataFrame:
+# Largest set of winning landing ids broadcast to every task (about 16 bytes
+# each in the hashed relation).
+WINNER_BROADCAST_ROWS = 4_000_000
+
+
+def winners_are_small(log: DataFrame, limit: int = WINNER_BROADCAST_ROWS) -> bool:
+    """Whether the winning ids of ``log`` may be broadcast.
+
+    The log's row count bounds the winners and comes from Parquet footers;
+    only when it exceeds the limit is the narrow winner aggregate counted."""
+    if log.count() <= limit:
+        return True
+    return winning_writes(log).count() <= limit
+
+
+def current_results(log: DataFrame, per_write, small: bool | None = None) -> DataFrame:
+    """Apply ``per_write`` to the winning write of every key only.
+
+    ``per_write`` maps a landing-log frame to a frame that keeps
+    ``landing_id``.  When the winning ids are small (checked), they are
+    broadcast and the log is filtered before ``per_write`` runs, so replaced
+    writes are never parsed.  Otherwise ``per_write`` runs map-side on every
+    write and only its narrow result is semi-joined with the winners: bodies,
+    the bulk of the data, never go through a shuffle."""
+    if small is None:
+        small = winners_are_small(log)
+    ids = winning_writes(log).select("landing_id")
+    writes = log.select(*LOG_COLUMNS)
+    if small:
+        kept = writes.join(F.broadcast(ids), "landing_id", "left_semi")
+        return per_write(spread_if_coarse(kept, log))
+    return per_write(writes).join(ids, "landing_id", "left_semi")
+
+
+def current_bodies(log: DataFrame, small: bool | None = None) -> DataFrame:
     """The winning write of every key with its body.
 
-    Columns: ``landing_id, object_key, landed_at, body``.  The log is
-    semi-joined with the winners' ids, so only winning bodies go on."""
-    winners = winning_writes(log).select("landing_id")
-    bodies = log.select(*LOG_COLUMNS).join(winners, "landing_id", "left_semi")
-    return spread_if_coarse(bodies, log)
+    Columns: ``landing_id, object_key, landed_at, body``.  Prefer
+    :func:`current_results` with a narrowing step where the bodies are not
+    needed themselves."""
+    return current_results(log, lambda writes: writes, small)
 
 
 def is_raw_key(key) -> F.Column:
@@ -123,6 +156,10 @@ def raw_objects(log: DataFrame) -> DataFrame:
     return current_bodies(log).filter(is_raw_key(F.col("object_key")))
 
 
+def only_raw(writes: DataFrame) -> DataFrame:
+    return writes.filter(is_raw_key(F.col("object_key")))
+
+
 def scan_landing_root(spark: SparkSession, root: str, key_prefix: str = "") -> DataFrame:
     """A landing log read from files under ``root`` (any Hadoop file system).
 

@@ -22,12 +22,12 @@ def _database_for(root: str) -> str:
 
 def rebuild_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full rebuild from the landing log; one report row."""
-    from obslake.plans.rebuild import raw_objects_from_log, rebuild_report
+    from obslake.plans.rebuild import rebuild_report
 
     lake = Lake(spark, tables_dir)
     root = scratch_dir(spark, "rebuild")
     return rebuild_report(
-        spark, raw_objects_from_log(lake.log), f"{root}/curated", f"{root}/quality/latest"
+        spark, None, f"{root}/curated", f"{root}/quality/latest", rows=lake.rows_lineage
     )
 
 
@@ -61,13 +61,14 @@ def stream_source(tables_dir: str, name: str) -> str:
 
 def raw_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing validator applied to the notification stream; all verdicts."""
+    from obslake.operators.notifications import bucket_verdicts
     from obslake.streaming.jobs import audit_notifications
 
     lake = Lake(spark, tables_dir)
     root = scratch_dir(spark, "audit-stream")
     return audit_notifications(
-        spark, stream_source(tables_dir, "object_events"), lake.events.schema, lake.bodies,
-        f"{root}/verdicts", f"{root}/checkpoint",
+        spark, stream_source(tables_dir, "object_events"), lake.events.schema,
+        lake.current(bucket_verdicts), f"{root}/verdicts", f"{root}/checkpoint",
     )
 
 

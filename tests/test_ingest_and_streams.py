@@ -132,19 +132,21 @@ def _split_parquet(table: pa.Table, folder: str, parts: int) -> None:
 
 def test_audit_stream_matches_batch_rules_across_restarts(spark, odd_dir, tmp_path):
     from obslake.lake import Lake
+    from obslake.operators.notifications import bucket_verdicts
 
     lake = Lake(spark, odd_dir)
+    verdicts = lake.current(bucket_verdicts)
     events = pq.read_table(f"{odd_dir}/object_events.parquet")
     src = str(tmp_path / "events")
     _split_parquet(events.slice(0, events.num_rows // 2), src, 2)
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
-    jobs.audit_notifications(spark, src, lake.events.schema, lake.bodies, sink, ck, max_files=1)
+    jobs.audit_notifications(spark, src, lake.events.schema, verdicts, sink, ck, max_files=1)
     # A second run after new files arrive resumes from the checkpoint.
     rest = events.slice(events.num_rows // 2)
     step = (rest.num_rows + 1) // 2
     pq.write_table(rest.slice(0, step), f"{src}/part-100.parquet")
     pq.write_table(rest.slice(step), f"{src}/part-101.parquet")
-    out = jobs.audit_notifications(spark, src, lake.events.schema, lake.bodies, sink, ck,
+    out = jobs.audit_notifications(spark, src, lake.events.schema, verdicts, sink, ck,
                                    max_files=1).collect()
     keys = [(r.message_id, r.record_index) for r in out]
     assert len(keys) == len(set(keys))
