@@ -95,3 +95,36 @@ def load_day(
         fact_rows > 0,
     )
     return spark.createDataFrame([result], RESULT_SCHEMA)
+
+
+def main(argv=None) -> None:
+    """``python -m obslake.plans.daily --tables DIR --root LAKE --day yyyy-MM-dd``
+
+    ``--tables`` holds ``locations``, ``source_responses`` and the landing
+    log ``raw_landings``; ``--root`` is the lake (RAW objects land under
+    ``raw/``, the fact and dimension beside them)."""
+    import argparse
+
+    from obslake.sources import tables
+
+    parser = argparse.ArgumentParser(description="Daily load of one day into the lake.")
+    parser.add_argument("--tables", required=True)
+    parser.add_argument("--root", required=True)
+    parser.add_argument("--day", required=True)
+    parser.add_argument("--database", default="weather_lake")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("obslake-daily").getOrCreate()
+    result = load_day(
+        spark,
+        tables.locations(spark, args.tables),
+        tables.source_responses(spark, args.tables),
+        tables.raw_landings(spark, args.tables),
+        args.root,
+        args.day,
+        args.database,
+    )
+    result.show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
