@@ -59,12 +59,20 @@ def temperature_band(temperature: Column) -> Column:
 
 def plain_decimal(value: Column) -> Column:
     """A double as the shortest decimal that reads back as the same value,
-    with at least one digit after the point and no exponent."""
+    with at least one digit after the point and no exponent.
+
+    Spark writes 1e-3 <= |x| < 1e7 in that form already; other values come
+    out with an exponent and are expanded through a decimal whose scale fits
+    the magnitude (the decimal keeps the double's shortest digits)."""
     text = value.cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
+    small = value.try_cast("decimal(38,37)").cast("string")
+    large = F.coalesce(
+        value.try_cast("decimal(38,10)").cast("string"),
+        F.concat(value.try_cast("decimal(38,0)").cast("string"), F.lit(".0")),
     )
-    return F.when(text.rlike("[eE]"), expanded).otherwise(text)
+    expanded = F.when(F.abs(value) < 1, small).otherwise(large)
+    trimmed = F.regexp_replace(F.regexp_replace(expanded, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
+    return F.when(text.rlike("[eE]"), trimmed).otherwise(text)
 
 
 def url_decode_or_keep(key: Column) -> Column:

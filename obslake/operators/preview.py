@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.functions.values import plain_decimal
+
 
 def _as_text(df: DataFrame, name: str):
     c = F.col(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.TimestampType):
         return F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0+$", "")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return plain_decimal(c)
     return c.cast("string")
 
 
