@@ -21,10 +21,15 @@ HOUR_PATTERN = "yyyy-MM-dd'T'HH:mm"
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 
 
+def json_text(text: Column) -> Column:
+    """A value's JSON text as Spark's reader hands it over, with the quotes
+    it adds around bare ``NaN``/``Infinity`` literals removed."""
+    return F.when(text.isin(*_QUOTED_SPECIALS), F.regexp_replace(text, '"', "")).otherwise(text)
+
+
 def as_double(text: Column) -> Column:
     """Numeric text as double; NaN and infinities kept; anything else NULL."""
-    cleaned = F.when(text.isin(*_QUOTED_SPECIALS), F.regexp_replace(text, '"', "")).otherwise(text)
-    return cleaned.try_cast("double")
+    return json_text(text).try_cast("double")
 
 
 def as_int(text: Column) -> Column:

@@ -20,6 +20,7 @@ from obslake.functions.values import (
     as_double,
     as_hour,
     as_instant,
+    json_text,
     temperature_band,
 )
 
@@ -158,6 +159,25 @@ def explode_series(docs: DataFrame) -> DataFrame:
     )
 
 
+def series_positions(objects: DataFrame) -> DataFrame:
+    """Every array position of every RAW document, before typing.
+
+    ``object_key, landing_id, pos`` (0-based) and the six hourly elements as
+    text, exactly as the document carries them (a short array gives NULL),
+    so a reader can see what unpacking works from."""
+    docs = (
+        inspected(objects)
+        .filter(yields_rows())
+        .select("object_key", "landing_id", F.from_json("body", RAW_SCHEMA).alias("doc"))
+    )
+    zipped = F.arrays_zip(*[F.col(f"doc.hourly.{n}").alias(n) for n in HOURLY_FIELDS])
+    positions = F.transform(zipped, lambda e, i: F.struct(i.alias("pos"), e.alias("e")))
+    return docs.select("object_key", "landing_id", F.inline(positions)).select(
+        "object_key", "landing_id", "pos",
+        *[json_text(F.col(f"e.{n}")).alias(n) for n in HOURLY_FIELDS],
+    )
+
+
 def typed_rows(exploded: DataFrame) -> DataFrame:
     """Cast exploded text to the observation columns, plus lineage."""
     e = F.col("e")

@@ -11,6 +11,7 @@ so every report reflects the bucket as it is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obslake.lake import Lake
 from obslake.operators import (
@@ -33,6 +34,13 @@ def typed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Lake(spark, tables_dir).rows
 
 
+def series_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every array position of every current RAW document, elements as text."""
+    from obslake.operators.series import series_positions as positions
+
+    return Lake(spark, tables_dir).current_raw(positions).drop("landing_id")
+
+
 def schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RAW documents that would be dropped or padded by unpacking."""
     return Lake(spark, tables_dir).current_raw(documents.schema_contract).drop("landing_id")
@@ -118,6 +126,16 @@ def summary_day(
     return summaries.summary(fact, "rows_one_day")
 
 
+def partition_row_count(
+    spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 1, day: int = 15
+) -> DataFrame:
+    """FACT rows of one day partition: one row (year, month, day, rows)."""
+    fact = Lake(spark, tables_dir).fact.filter(summaries.day_filter(year, month, day))
+    return fact.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(year).alias("year"), F.lit(month).alias("month"), F.lit(day).alias("day"), "rows"
+    )
+
+
 def city_month_summary(
     spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 1
 ) -> DataFrame:

@@ -638,3 +638,15 @@ def test_fetch_outcomes_replay_attempts(spark, data):
     cols = ["location_id", "start_date", "end_date", "attempts", "landed", "status_code"]
     assert_same(_collect(reports.fetch_outcomes(spark, tables_dir)), want, cols,
                 key=["location_id", "start_date", "end_date"])
+
+
+def test_positions_and_day_count_agree_with_fact(spark, data):
+    tables_dir, _, rows, fact, _ = data
+    pos = reports.series_positions(spark, tables_dir)
+    assert pos.count() == len(rows)
+    temps = sorted((brute.to_double(r.temperature_2m) for r in pos.collect()),
+                   key=lambda v: (v is None, str(v)))
+    want = sorted((r["temperature_c"] for r in rows), key=lambda v: (v is None, str(v)))
+    assert [str(v) for v in temps] == [str(v) for v in want]
+    day = reports.partition_row_count(spark, tables_dir).first()
+    assert day.rows == sum(1 for r in fact if (r["year"], r["month"], r["day"]) == (2024, 1, 15))
