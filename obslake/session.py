@@ -24,19 +24,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
+    Read from the session (``spark.checkpoint.dir``, else the context's
     checkpoint directory).  Only when neither is set, as in local runs and
-    tests, a private folder is created and registered as the checkpoint
-    directory so that ``DataFrame.checkpoint()`` and scratch tables agree.
-    """
+    tests, a private folder is made and registered as the context's
+    checkpoint directory, so that ``DataFrame.checkpoint()`` and scratch
+    tables agree."""
+    jsc = spark.sparkContext._jsc.sc()
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = configured.get() if configured.isDefined() else None
+    if not configured and jsc.getCheckpointDir().isDefined():
+        configured = jsc.getCheckpointDir().get()
     if not configured:
         configured = tempfile.mkdtemp(prefix="obslake-checkpoint-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if jsc.getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
