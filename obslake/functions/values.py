@@ -32,12 +32,6 @@ def as_double(text: Column) -> Column:
     return json_text(text).try_cast("double")
 
 
-def as_int(text: Column) -> Column:
-    """Numeric text truncated toward zero to int; NULL when not numeric,
-    not finite or out of the int range."""
-    return as_double(text).try_cast("int")
-
-
 def as_hour(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm`` text as a UTC timestamp, else NULL."""
     return F.try_to_timestamp(text, F.lit(HOUR_PATTERN))

@@ -86,16 +86,12 @@ OBSERVATION_COLUMNS = (
     "temperature_band",
 )
 
-MEASURES = ("temperature_c", "humidity_pct", "precipitation_mm", "weather_code", "wind_speed_kmh")
 CALENDAR = ("year", "month", "day")
 FACT_COLUMNS = OBSERVATION_COLUMNS + CALENDAR
 DESCRIPTIVE = ("city", "state", "latitude", "longitude")
 PUBLISHED_FACT_COLUMNS = tuple(c for c in FACT_COLUMNS if c not in DESCRIPTIVE)
 DIMENSION_COLUMNS = ("location_id",) + DESCRIPTIVE
 
-# Columns carried next to each typed row to say where it came from.
-LINEAGE = ("object_key", "landing_id", "landed_at", "pos")
-
 
 def inspected(objects: DataFrame) -> DataFrame:
     """Add the JSON inspection struct ``chk`` to a frame with a ``body``."""
@@ -206,11 +202,6 @@ def observations_with_lineage(objects: DataFrame) -> DataFrame:
     return typed_rows(explode_series(parse_documents(objects)))
 
 
-def observations(objects: DataFrame) -> DataFrame:
-    """Typed observation rows (the 13 observation columns)."""
-    return observations_with_lineage(objects).select(*OBSERVATION_COLUMNS)
-
-
 def with_calendar(df: DataFrame) -> DataFrame:
     """Add ``year``, ``month`` and ``day`` of ``observed_at`` (UTC)."""
     return (
@@ -247,8 +238,3 @@ def latest_per_key(rows: DataFrame, keys=KEY, order=None, keep=()) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     best = rows.withColumn("__rn", F.row_number().over(window)).filter(F.col("__rn") == 1)
     return with_calendar(best.drop("__rn")).select(*FACT_COLUMNS, *keep)
-
-
-def fact_rows(objects: DataFrame) -> DataFrame:
-    """FACT: the deduplicated observation rows with calendar parts."""
-    return latest_per_key(observations_with_lineage(objects))

@@ -74,18 +74,6 @@ def compact_files(
     return spark.read.parquet(target).select(*columns)
 
 
-def files_per_partition(spark: SparkSession, path: str, partition_by=PARTITION_COLUMNS):
-    """Data files and bytes per partition of a Parquet table."""
-    return (
-        spark.read.parquet(path)
-        .select(*partition_by, F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.file_size").alias("size"))
-        .distinct()
-        .groupBy(*partition_by)
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
-    )
-
-
 def register_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> DataFrame:
     """Declare fact and dimension over ``root`` and register fact partitions.
 

@@ -151,11 +151,6 @@ def key_contract(key) -> F.Column:
     return key.startswith(RAW_PREFIX) & key.endswith(".json")
 
 
-def raw_objects(log: DataFrame) -> DataFrame:
-    """Winning writes of RAW keys, with their bodies."""
-    return current_bodies(log).filter(is_raw_key(F.col("object_key")))
-
-
 def only_raw(writes: DataFrame) -> DataFrame:
     return writes.filter(is_raw_key(F.col("object_key")))
 
