@@ -47,7 +47,8 @@ def test_folder_and_catalog_reports_match_the_log_derived_ones(spark, small_dir,
 
 def test_one_day_reads_one_directory(spark, lake_root):
     lake = published.PublishedLake(spark, curated_path=lake_root)
-    y, m, d = lake.fact.select("year", "month", "day").orderBy("year", "month", "day").first()
+    y, m, d = (lake.fact.filter(F.col("year").isNotNull()).select("year", "month", "day")
+               .orderBy("year", "month", "day").first())
     files = lake.fact.filter((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
     names = files.select(F.input_file_name()).distinct().collect()
     assert names and all(f"year={y}/month={m}/day={d}/" in f[0] for f in names)
