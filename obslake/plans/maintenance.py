@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from obslake.plans.publish import DIMENSION_DIR, FACT_DIR, PARTITION_COLUMNS
 
-# Scan budget of the reference setup: 100 MiB per query.
+# Default scan budget: 100 MiB per query.
 DEFAULT_SCAN_BUDGET = 100 * 1024 * 1024
 
 FACT_DDL = (
