@@ -222,3 +222,47 @@ def test_upsert_stream_keeps_newest_per_key_across_batches(spark, odd_dir, tmp_p
         g = got[k]
         same_temp = (g[0] == v[0]) or (g[0] != g[0] and v[0] != v[0])
         assert same_temp and g[1] == v[1], k
+
+
+def test_rate_stream_restart_does_not_double_count(spark, odd_dir, tmp_path):
+    from obslake.lake import Lake
+    from obslake.operators.notifications import distinct_messages, hourly_rate, records
+
+    lake = Lake(spark, odd_dir)
+    events = pq.read_table(f"{odd_dir}/object_events.parquet")
+    src, sink, ck = str(tmp_path / "events"), str(tmp_path / "rates"), str(tmp_path / "ck")
+    half = events.num_rows // 2
+    _split_parquet(events.slice(0, half), src, 2)
+    jobs.notification_rate(spark, src, lake.events.schema, sink, ck, max_files=1)
+    # The second half, re-delivering some messages of the first, arrives later.
+    pq.write_table(events.slice(half), f"{src}/part-100.parquet")
+    pq.write_table(events.slice(0, 10), f"{src}/part-101.parquet")
+    out = jobs.notification_rate(spark, src, lake.events.schema, sink, ck, max_files=1)
+    want = hourly_rate(records(distinct_messages(lake.events)))
+    cols = ("window_start", "event_name", "records")
+    assert sorted(tuple(r[c] for c in cols) for r in out.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in want.collect())
+
+
+def test_upsert_stream_restart_gives_the_same_table(spark, odd_dir, tmp_path):
+    from obslake.lake import Lake
+
+    lake = Lake(spark, odd_dir)
+    log_table = pq.read_table(f"{odd_dir}/raw_landings.parquet").sort_by("landing_id")
+    src, table, ck = str(tmp_path / "log"), str(tmp_path / "fact"), str(tmp_path / "ck")
+    half = log_table.num_rows // 2
+    _split_parquet(log_table.slice(0, half), src, 2)
+    jobs.upsert_fact(spark, src, lake.log.schema, table, ck, max_files=1)
+    _split_parquet(log_table.slice(half), str(tmp_path / "later"), 2)
+    for name in sorted(os.listdir(tmp_path / "later")):
+        os.replace(tmp_path / "later" / name, f"{src}/z-{name}")
+    after_restart = jobs.upsert_fact(spark, src, lake.log.schema, table, ck, max_files=1)
+
+    one_go = jobs.upsert_fact(spark, src, lake.log.schema, str(tmp_path / "fact2"),
+                              str(tmp_path / "ck2"))
+    cols = ["location_id", "observed_at", "temperature_c", "ingested_at"]
+
+    def rows(df):
+        return sorted(tuple((v is None, str(v)) for v in r) for r in df.select(*cols).collect())
+
+    assert rows(after_restart) == rows(one_go)
