@@ -53,25 +53,30 @@ def write_dimension(dim: DataFrame, path: str) -> None:
 
 
 def merge_dimension(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
-    """Union new dimension rows into the dimension at ``path`` and replace it.
+    """Add to the dimension at ``path`` the tuples of ``new_rows`` it lacks.
 
-    The merged rows are checkpointed (reliably, to the checkpoint folder)
-    before the old files are replaced, since a job may not overwrite the
-    path it reads."""
-    from obslake.session import shared_dir
+    Only the missing tuples are appended (a NULL-safe anti-join against the
+    current dimension), so nothing is ever deleted: a load stopped half-way
+    loses no row, and a rerun appends exactly what is still missing.
+    Returns the dimension read back."""
+    from pyspark.sql import functions as F
 
-    shared_dir(spark)
-    merged = new_rows.select(*DIMENSION_COLUMNS)
+    candidates = new_rows.select(*DIMENSION_COLUMNS).distinct()
     try:
-        old = spark.read.parquet(path).select(*DIMENSION_COLUMNS)
-        merged = old.unionByName(merged)
+        current = spark.read.parquet(path).select(*DIMENSION_COLUMNS)
     except Exception as exc:
         # No dimension has been published yet.
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    merged = merged.distinct().checkpoint(eager=True)
-    write_dimension(merged, path)
-    return spark.read.parquet(path)
+        current = None
+    if current is not None:
+        same = None
+        for c in DIMENSION_COLUMNS:
+            cond = candidates[c].eqNullSafe(current[c])
+            same = cond if same is None else same & cond
+        candidates = candidates.join(current, same, "left_anti")
+    candidates.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path).select(*DIMENSION_COLUMNS)
 
 
 def utc_now_iso() -> str:
