@@ -266,3 +266,34 @@ def test_upsert_stream_restart_gives_the_same_table(spark, odd_dir, tmp_path):
         return sorted(tuple((v is None, str(v)) for v in r) for r in df.select(*cols).collect())
 
     assert rows(after_restart) == rows(one_go)
+
+
+@pytest.mark.parametrize("day", ["2024-01-06", "2024-05-03", "2024-07-12", "2024-12-01"])
+def test_day_candidates_keep_every_row_of_the_day(spark, odd_dir, tmp_path, day):
+    from pyspark.sql import functions as F
+
+    from obslake.lake import Lake
+
+    log = Lake(spark, odd_dir).log
+    root = str(tmp_path / "empty-lake")
+    os.makedirs(f"{root}/raw")
+    on_day = F.to_date("observed_at") == F.to_date(F.lit(day))
+    cols = ["landing_id", "pos", "location_id", "observed_at", "temperature_c", "humidity_pct"]
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.filter(on_day).select(*cols).collect())
+
+    picked = daily.rows_after_landing(spark, log, root, day)
+    everything = daily.rows_after_landing(spark, log, root)
+    assert rows(picked) == rows(everything)
+
+
+def test_load_day_with_no_reply_at_all(spark, source):
+    locations, responses = source
+    log = L.log(spark, [(L.key("ok", "2025-01-04", "2025-01-04"),
+                         L.document(location_id="ok", hours=L.day_hours("2025-01-04")))])
+    root = scratch_dir(spark, "lake")
+    out = daily.load_day(spark, locations, responses.limit(0), log, root, "2025-01-04",
+                         "test_daily_empty").first()
+    # Nothing lands, yet the day's rows already in the bucket are curated.
+    assert (out.requests, out.landed, out.failed, out.fact_rows) == (4, 0, 4, 24)
