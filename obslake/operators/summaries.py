@@ -376,3 +376,19 @@ def partition_coverage(fact: DataFrame, first: str, last: str) -> DataFrame:
         .select(F.make_date("year", "month", "day").alias("day"))
     )
     return days.join(present, "day", "left_anti")
+
+
+def coordinate_history(rows: DataFrame) -> DataFrame:
+    """Per station and envelope coordinates: when they were seen.
+
+    ``first_ingested_at`` and ``last_ingested_at`` (fetch times, NULL
+    ignored), ``rows`` and ``hours`` (distinct observed hours) for every
+    distinct (location_id, latitude, longitude) of the typed rows, so a
+    station that moved shows its old position ending where the new begins.
+    NULLs form their own groups."""
+    return rows.groupBy("location_id", "latitude", "longitude").agg(
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("observed_at").alias("hours"),
+    )

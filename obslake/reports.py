@@ -100,6 +100,11 @@ def document_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.current_raw(documents.document_completeness).drop("landing_id")
 
 
+def coordinate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and envelope coordinates: first and last fetch, rows, hours."""
+    return summaries.coordinate_history(Lake(spark, tables_dir).rows)
+
+
 def revised_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station hours whose values changed between fetches."""
     return timeseries.revised_hours(Lake(spark, tables_dir).rows)

@@ -650,3 +650,19 @@ def test_positions_and_day_count_agree_with_fact(spark, data):
     assert [str(v) for v in temps] == [str(v) for v in want]
     day = reports.partition_row_count(spark, tables_dir).first()
     assert day.rows == sum(1 for r in fact if (r["year"], r["month"], r["day"]) == (2024, 1, 15))
+
+
+def test_coordinate_history(spark, data):
+    tables_dir, _, rows, _, _ = data
+    per = defaultdict(list)
+    for r in rows:
+        per[(r["location_id"], r["latitude"], r["longitude"])].append(r)
+    want = []
+    for (loc, lat, lon), rs in per.items():
+        times = [r["ingested_at"] for r in rs if r["ingested_at"] is not None]
+        want.append({"location_id": loc, "latitude": lat, "longitude": lon,
+                     "first_ingested_at": min(times) if times else None,
+                     "last_ingested_at": max(times) if times else None, "rows": len(rs),
+                     "hours": len({r["observed_at"] for r in rs if r["observed_at"]})})
+    assert_same(_collect(reports.coordinate_history(spark, tables_dir)), want, list(want[0]),
+                key=["location_id", "latitude", "longitude"])
