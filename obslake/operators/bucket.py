@@ -81,8 +81,8 @@ def landing_volume_daily(log: DataFrame) -> DataFrame:
 
     A rewrite is any write except the first of its key.  Each key's first
     write falls on exactly one day, so rewrites per day are the day's writes
-    minus the keys first written that day: two aggregates, no window over a
-    possibly hot key.
+    minus the keys first written that day: grouped aggregates only, each
+    reduced map-side, with no window over a possibly hot key.
     """
     narrow = log.select(
         "object_key",
@@ -90,10 +90,15 @@ def landing_volume_daily(log: DataFrame) -> DataFrame:
         "landing_id",
         F.coalesce(F.octet_length("body"), F.lit(0)).alias("size"),
     )
-    per_day = narrow.groupBy(F.to_date("landed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("writes"),
-        F.count_distinct("object_key").alias("keys"),
-        F.sum("size").cast("long").alias("bytes"),
+    per_day = (
+        narrow.groupBy(F.to_date("landed_at").alias("day"), "object_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+        .groupBy("day")
+        .agg(
+            F.sum("n").alias("writes"),
+            F.count(F.lit(1)).alias("keys"),
+            F.sum("size").cast("long").alias("bytes"),
+        )
     )
     firsts = (
         narrow.groupBy("object_key")

@@ -152,17 +152,35 @@ def station_day_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_city_summary(fact: DataFrame) -> DataFrame:
-    return (
+def _per_station_then(fact: DataFrame, group: list[str]) -> DataFrame:
+    """Two-level aggregation for "distinct stations" next to plain sums.
+
+    Rows are first reduced per (group, station), map-side, then per group,
+    so counting distinct stations needs no row-duplicating distinct plan.
+    ``stations`` counts non-NULL station ids; the NULL station's rows still
+    count as hours."""
+    t = finite("temperature_c")
+    per_station = (
         fact.filter(F.col("observed_at").isNotNull())
-        .groupBy("city", F.to_date("observed_at").alias("day"))
+        .groupBy(*group, "location_id")
         .agg(
-            F.count_distinct("location_id").alias("stations"),
-            F.count(F.lit(1)).alias("hours"),
-            F.avg(finite("temperature_c")).alias("avg_temperature_c"),
-            F.sum("precipitation_mm").alias("precipitation_mm"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(t).alias("t_sum"),
+            F.count(t).alias("t_n"),
+            F.sum("precipitation_mm").alias("p_sum"),
         )
     )
+    return per_station.groupBy(*group).agg(
+        F.count("location_id").alias("stations"),
+        F.sum("n").alias("hours"),
+        (F.sum("t_sum") / F.when(F.sum("t_n") > 0, F.sum("t_n"))).alias("avg_temperature_c"),
+        F.sum("p_sum").alias("precipitation_mm"),
+    )
+
+
+def daily_city_summary(fact: DataFrame) -> DataFrame:
+    dated = fact.withColumn("day", F.to_date("observed_at"))
+    return _per_station_then(dated, ["city", "day"])
 
 
 def monthly_location_summary(fact: DataFrame) -> DataFrame:
@@ -180,16 +198,7 @@ def monthly_location_summary(fact: DataFrame) -> DataFrame:
 
 
 def state_month_summary(fact: DataFrame) -> DataFrame:
-    return (
-        fact.filter(F.col("observed_at").isNotNull())
-        .groupBy("state", "year", "month")
-        .agg(
-            F.count_distinct("location_id").alias("stations"),
-            F.count(F.lit(1)).alias("hours"),
-            F.avg(finite("temperature_c")).alias("avg_temperature_c"),
-            F.sum("precipitation_mm").alias("precipitation_mm"),
-        )
-    )
+    return _per_station_then(fact, ["state", "year", "month"])
 
 
 def weather_code_mix(fact: DataFrame) -> DataFrame:

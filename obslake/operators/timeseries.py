@@ -97,22 +97,31 @@ def revised_hours(rows: DataFrame) -> DataFrame:
     ``first_temperature_c`` comes from the earliest fetch and
     ``last_temperature_c`` from the latest; among rows of the same fetch
     time the smallest (first) or greatest (last) temperature is taken, NULL
-    lowest and NaN highest, which is exactly struct ordering."""
+    lowest and NaN highest, which is exactly struct ordering.  Rows are first
+    reduced per (station hour, version), map-side, so repeated copies of the
+    same version collapse before the per-hour count."""
     version = F.struct(
         "temperature_c", "humidity_pct", "precipitation_mm", "weather_code", "wind_speed_kmh"
     )
-    return (
+    per_version = (
         rows.filter(
             F.col("location_id").isNotNull()
             & F.col("observed_at").isNotNull()
             & F.col("ingested_at").isNotNull()
         )
-        .groupBy("location_id", "observed_at")
+        .groupBy("location_id", "observed_at", version.alias("version"))
         .agg(
-            F.count_distinct(version).alias("versions"),
             F.min(F.struct("ingested_at", "temperature_c")).alias("first"),
             F.max(F.struct("ingested_at", "temperature_c")).alias("last"),
         )
+    )
+    return (
+        per_version.groupBy("location_id", "observed_at")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
         .filter(F.col("versions") >= 2)
         .select(
             "location_id",
@@ -124,7 +133,6 @@ def revised_hours(rows: DataFrame) -> DataFrame:
     )
 
 
-
 def station_completeness(fact: DataFrame) -> DataFrame:
     """Per station: span of its whole-hour series and how much of it is there.
 
