@@ -1,13 +1,13 @@
 """The standard frames of the weather lake, derived lazily from its tables.
 
 ``Lake(spark, tables_dir)`` exposes each layer as a DataFrame built on the one
-below it, so a report that needs several layers shares one lineage (and Spark
-can reuse identical exchanges):
+below it, so a report that needs several layers shares one lineage:
 
 ``log``        every write to the landing bucket (``raw_landings``)
 ``state``      current objects: the winning write per key, writes, size
 ``current(f)`` ``f`` applied to the winning write of every key only (see
-               :func:`obslake.sources.landing.current_results`)
+               :func:`obslake.sources.landing.current_results`);
+               ``current_raw(f)`` the same for RAW keys only
 ``bodies``     current objects with their bodies
 ``rows_lineage`` typed observations of the current RAW objects, with the
                write they came from
