@@ -118,10 +118,13 @@ def rebuild_lake(
 
     Returns the report (the four counts and ``checked_at``).  On invalid
     rows raises :class:`QualityGateError` and writes nothing."""
-    fact, dim, metrics = curate(objects, rows)
+    fact, _, metrics = curate(objects, rows)
+    # The fact feeds both the fact table and the dimension: keep it once.
+    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
     write_fact(fact, fact_path(curated_path))
-    write_dimension(dim, dimension_path(curated_path))
+    write_dimension(location_dimension(fact), dimension_path(curated_path))
     report = write_report(spark, metrics, quality_path, checked_at)
+    fact.unpersist()
     return report
 
 
