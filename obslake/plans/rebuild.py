@@ -93,14 +93,11 @@ def curate(objects: DataFrame | None = None, rows: DataFrame | None = None):
     invalid; nothing has been written at that point."""
     if rows is None:
         rows = observations_with_lineage(objects)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if not rows.is_cached:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     metrics = quality_metrics(rows).first().asDict()
     metrics["output_row_count"] = metrics["row_count"] - metrics["duplicate_count"]
-    try:
-        enforce(metrics)
-    except QualityGateError:
-        rows.unpersist()
-        raise
+    enforce(metrics)
     fact = latest_per_key(rows)
     return fact, location_dimension(fact), metrics
 
@@ -118,14 +115,21 @@ def rebuild_lake(
 
     Returns the report (the four counts and ``checked_at``).  On invalid
     rows raises :class:`QualityGateError` and writes nothing."""
-    fact, _, metrics = curate(objects, rows)
-    # The fact feeds both the fact table and the dimension: keep it once.
-    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-    write_fact(fact, fact_path(curated_path))
-    write_dimension(location_dimension(fact), dimension_path(curated_path))
-    report = write_report(spark, metrics, quality_path, checked_at)
-    fact.unpersist()
-    return report
+    if rows is None:
+        rows = observations_with_lineage(objects)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact, _, metrics = curate(rows=rows)
+        # The fact feeds both the fact table and the dimension: keep it once.
+        fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_fact(fact, fact_path(curated_path))
+            write_dimension(location_dimension(fact), dimension_path(curated_path))
+            return write_report(spark, metrics, quality_path, checked_at)
+        finally:
+            fact.unpersist()
+    finally:
+        rows.unpersist()
 
 
 def rebuild_report(spark: SparkSession, objects: DataFrame | None, curated_path: str,
