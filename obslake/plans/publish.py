@@ -59,7 +59,6 @@ def merge_dimension(spark: SparkSession, new_rows: DataFrame, path: str) -> Data
     current dimension), so nothing is ever deleted: a load stopped half-way
     loses no row, and a rerun appends exactly what is still missing.
     Returns the dimension read back."""
-
     candidates = new_rows.select(*DIMENSION_COLUMNS).distinct()
     try:
         current = spark.read.parquet(path).select(*DIMENSION_COLUMNS)
