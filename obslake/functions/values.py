@@ -79,13 +79,16 @@ def url_decode_or_keep(key: Column) -> Column:
 
     A malformed escape or bytes that are not UTF-8 leave the key as given.
     The JVM decoder replaces invalid UTF-8 with U+FFFD instead of failing, so
-    a replacement character that the key did not itself carry marks failure.
-    """
+    the decoded text carrying more replacement characters than the key
+    itself spells (literally or as %EF%BF%BD) marks invalid bytes."""
     decoded = F.try_url_decode(key)
-    replacement = "�"
-    introduced = decoded.contains(replacement) & ~key.contains(replacement) & ~F.lower(key).contains(
-        "%ef%bf%bd"
-    )
+    replacement = "\ufffd"
+
+    def occurrences(text: Column, part: str) -> Column:
+        return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
+
+    spelled = occurrences(key, replacement) + occurrences(F.lower(key), "%ef%bf%bd")
+    introduced = occurrences(decoded, replacement) > spelled
     return F.when(decoded.isNull() | introduced, key).otherwise(decoded)
 
 
