@@ -60,18 +60,26 @@ def plain_decimal(value: Column) -> Column:
     """A double as the shortest decimal that reads back as the same value,
     with at least one digit after the point and no exponent.
 
-    Spark writes 1e-3 <= |x| < 1e7 in that form already; other values come
-    out with an exponent and are expanded through a decimal whose scale fits
-    the magnitude (the decimal keeps the double's shortest digits)."""
+    Spark writes 1e-3 <= |x| < 1e7 in that form already and other values as
+    ``d.dddE±n``; those digits are moved around the point as text, which is
+    exact for every finite double (subnormals and the largest values too)."""
     text = value.cast("string")
-    small = value.try_cast("decimal(38,37)").cast("string")
-    large = F.coalesce(
-        value.try_cast("decimal(38,10)").cast("string"),
-        F.concat(value.try_cast("decimal(38,0)").cast("string"), F.lit(".0")),
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.regexp_replace(
+        F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3)),
+        "0+$", "",
     )
-    expanded = F.when(F.abs(value) < 1, small).otherwise(large)
-    trimmed = F.regexp_replace(F.regexp_replace(expanded, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
-    return F.when(text.rlike("[eE]"), trimmed).otherwise(text)
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    point = F.regexp_extract(text, pattern, 4).cast("int") + 1
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                            F.substring(digits, point + 1, F.lit(1 << 20))))
+    )
+    return F.when(text.rlike(pattern), F.concat(sign, plain)).otherwise(text)
 
 
 def url_decode_or_keep(key: Column) -> Column:
