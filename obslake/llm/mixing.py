@@ -73,30 +73,27 @@ def _thresholds(docs: DataFrame, gaps: dict[str | None, int]) -> list[tuple]:
             if not bounds:
                 break
             fits = _states(docs, [(s, low, high, start[s][1]) for s, (low, high, _, _) in bounds.items()])
-            bins = fits.groupBy("source", F.shiftright("h", shift).alias("bin")).agg(F.sum("size").alias("n"))
-            order = Window.partitionBy("source").orderBy("bin")
-            over = bins.withColumn("upto", F.sum("n").over(order))
-            left = {s: rest for s, (_, _, rest, _) in bounds.items()}
-            cut = _with_source(over, list(left.items()), "rest long").groupBy("source").agg(
-                F.min(F.when(F.col("upto") > F.col("rest"), F.col("bin"))).alias("bin"),
-                F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))).alias("full"),
+            bins = fits.groupBy("source", F.shiftright("h", shift).alias("bin")).agg(
+                F.sum("size").alias("n"), F.min("h").alias("first"), F.max("h").alias("last"))
+            over = bins.withColumn("upto", F.sum("n").over(Window.partitionBy("source").orderBy("bin")))
+            left = [(s, rest) for s, (_, _, rest, _) in bounds.items()]
+            cut = _with_source(over, left, "rest long").groupBy("source").agg(
+                F.min(F.when(F.col("upto") > F.col("rest"), F.struct("bin", "first", "last"))).alias("edge"),
+                F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))), F.lit(0)).alias("full"),
             )
             found = {r["source"]: r for r in cut.collect()}
-            for s, (low, high, rest_s, gap) in list(bounds.items()):
-                r = found.get(s)
-                if r is None or r["bin"] is None:  # all that is left fits
-                    taken.append((s, start[s][0], high, gap))
-                    used = (r["full"] or 0) if r else 0
-                    start[s] = (high, rest_s - used)
-                    if high == 1 << _HASH_BITS:
-                        start.pop(s)
+            for s, (low, high, rest, gap) in list(bounds.items()):
+                edge = found[s]["edge"] if s in found else None
+                rest -= found[s]["full"] if s in found else 0
+                if edge is None:  # all that is left fits
+                    taken.append((s, start.pop(s)[0], high, gap))
                     bounds.pop(s)
-                    continue
-                edge = max(low, r["bin"] << shift)
-                bounds[s] = (edge, min(high, (r["bin"] + 1) << shift), rest_s - (r["full"] or 0), gap)
-        for s, (edge, _, rest_s, gap) in bounds.items():  # the boundary is one hash value
-            taken.append((s, start[s][0], edge, gap))
-            start[s] = (edge + 1, rest_s)
+                elif edge["first"] == edge["last"]:  # one hash value is the boundary
+                    taken.append((s, start[s][0], edge["first"], gap))
+                    start[s] = (edge["first"] + 1, rest)
+                    bounds.pop(s)
+                else:
+                    bounds[s] = (max(low, edge["bin"] << shift), min(high, (edge["bin"] + 1) << shift), rest, gap)
         start = {s: (low, gap) for s, (low, gap) in start.items() if gap > gaps[s] // 1000}
     return [t for t in taken if t[1] < t[2]]
 
