@@ -58,12 +58,13 @@ def observe(line: str, after_blank: bool) -> tuple[str, str]:
 
 @dataclass
 class Model:
-    """Log-probabilities of the first state, of moves between states, and of observations by state."""
+    """Log-probabilities of the first state, of moves between states, and of observations by state.
+
+    Observations that training never met say nothing about the state."""
 
     first: np.ndarray
     moves: np.ndarray
     seen: list[dict[str, np.ndarray]]
-    unseen: list[np.ndarray]
 
     def states(self, lines: list[str]) -> list[int]:
         """The most likely states of a transcript's lines."""
@@ -72,7 +73,7 @@ class Model:
             key = observe(line, blank)
             blank = not line.strip()
             if key not in cache:
-                cache[key] = sum(s.get(k, u) for s, u, k in zip(self.seen, self.unseen, key, strict=True))
+                cache[key] = sum(s.get(k, 0.0) for s, k in zip(self.seen, key, strict=True))
             if not came:
                 came.append(None)
                 now = now + cache[key]
@@ -149,12 +150,12 @@ def train(labelled: DataFrame) -> Model:
         else:
             by_state = seen[row["kind"] == "form"].setdefault(row["value"], np.zeros(n))
             by_state[row["state"]] += row["n"]
-    logs, unseen = [], []
+    logs = []
     for part in seen:
-        total = sum(part.values(), np.zeros(n)) + 0.1 * (len(part) + 1)
-        logs.append({value: np.log((counts + 0.1) / total) for value, counts in part.items()})
-        unseen.append(np.log(0.1 / total))
-    return Model(_log_share(first), _log_share(moves), logs, unseen)
+        # A state with few examples leans on how common an observation is over all states.
+        total = sum(part.values(), np.zeros(n))
+        logs.append({value: np.log((counts + counts.sum() / total.sum()) / (total + 1)) for value, counts in part.items()})
+    return Model(_log_share(first), _log_share(moves), logs)
 
 
 def turns(transcript: Column, model: Model) -> Column:

@@ -128,8 +128,8 @@ def mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: Fraction = F
     """``docs`` (doc_id, source, text) to (doc_id, size, source_size, target, copies).
 
     ``copies`` says how often the mix takes the document, ``most`` times at
-    most; copies times size comes within a thousandth of each source's target
-    or within its smallest documents.  Null texts have size 0, a null source is
+    most.  Documents are taken whole: copies times size stays within a thousandth
+    below each source's target, or so near that no document left out would fit.  Null texts have size 0, a null source is
     a source of its own, rows that repeat a doc_id are taken alike.  The mix
     holds one weight per source, so a table of sources is all that the driver
     sees."""
