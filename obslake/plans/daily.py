@@ -28,7 +28,7 @@ from obslake.operators.series import latest_per_key, observations_with_lineage
 from obslake.operators.summaries import location_dimension
 from obslake.plans.ingest import ingest_period
 from obslake.plans.maintenance import add_partition, register_tables
-from obslake.plans.publish import dimension_path, fact_path, merge_dimension, write_fact
+from obslake.plans.publish import clear_day, dimension_path, fact_path, merge_dimension, write_fact
 from obslake.session import ensure_utc, hadoop_exists
 from obslake.sources.landing import LOG_COLUMNS, current_results, only_raw, scan_landing_root
 
@@ -101,10 +101,12 @@ def load_day(
 
     fact = latest_per_key(rows.filter(on_day))
     write_fact(fact, fact_path(base))
+    year, month, dom = (int(p) for p in day.split("-"))
+    if fact.isEmpty():
+        clear_day(fact, fact_path(base), year, month, dom)
     merge_dimension(spark, location_dimension(fact), dimension_path(base))
     rows.unpersist()
 
-    year, month, dom = (int(p) for p in day.split("-"))
     register_tables(spark, base, database)
     add_partition(spark, database, year, month, dom)
     fact_rows = (

@@ -129,6 +129,10 @@ def fetch_period(locations: DataFrame, responses: DataFrame, start: str, end: st
         F.to_date(F.lit(start)).alias("start_date"),
         F.to_date(F.lit(end)).alias("end_date"),
     )
+    # Only this period's replies are judged and read.
+    responses = responses.where(
+        (F.col("start_date") == F.to_date(F.lit(start))) & (F.col("end_date") == F.to_date(F.lit(end)))
+    )
     outcomes = request_outcomes(requests, responses)
     replies = responses.select(
         F.col("response_id").alias("success_response_id"),

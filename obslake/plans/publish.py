@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from obslake.operators.series import DIMENSION_COLUMNS, PUBLISHED_FACT_COLUMNS
+from obslake.session import hadoop_exists
 
 FACT_DIR = "fact_weather_hourly"
 DIMENSION_DIR = "dim_location"
@@ -44,6 +45,18 @@ def write_fact(fact: DataFrame, path: str) -> None:
     )
 
 
+def clear_day(fact: DataFrame, path: str, year: int, month: int, day: int) -> None:
+    """Leave no rows in one day partition under ``path``, if it is there.
+
+    A dynamic overwrite replaces only partitions that have new rows, so a day
+    that has lost all of its rows is overwritten on its own; ``fact`` gives
+    the columns."""
+    partition = f"{path.rstrip('/')}/year={year}/month={month}/day={day}"
+    if hadoop_exists(fact.sparkSession, partition):
+        columns = [c for c in PUBLISHED_FACT_COLUMNS if c not in PARTITION_COLUMNS]
+        fact.select(*columns).limit(0).write.mode("overwrite").parquet(partition)
+
+
 def write_dimension(dim: DataFrame, path: str) -> None:
     """Replace the whole dimension with one Parquet file.
 

@@ -25,8 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir``, else the context's
-    checkpoint directory).  Only when neither is set, as in local runs and
-    tests, a private folder is made and registered as the context's
+    checkpoint directory).  When neither is set, a cluster raises an error; in
+    local runs and tests a private folder is made and registered as the context's
     checkpoint directory, so that ``DataFrame.checkpoint()`` and scratch
     tables agree."""
     jsc = spark.sparkContext._jsc.sc()
@@ -34,6 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured and jsc.getCheckpointDir().isDefined():
         configured = jsc.getCheckpointDir().get()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="obslake-checkpoint-")
     if jsc.getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(configured)

@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 import lakedata as L
@@ -121,6 +122,29 @@ def test_load_day_lands_curates_and_reruns_the_same(spark, source):
     assert spark.table("test_daily_lake.fact_weather_hourly").count() == 48
 
 
+def test_load_day_leaves_no_rows_when_a_rerun_yields_none(spark, source):
+    locations, responses = source
+    log = L.log(spark, [(L.key("other", "2025-01-04", "2025-01-04"), "{}")])
+    root = scratch_dir(spark, "lake")
+    first = daily.load_day(spark, locations, responses, log, root, "2025-01-05", "test_emptied_lake").first()
+    assert first.fact_rows == 48
+    # Made up for the test: replies that hold no hours replace the first ones.
+    emptied = responses.withColumn("body", F.when(F.col("status_code") == 200, F.lit('{"hourly": {}}')))
+    second = daily.load_day(spark, locations, emptied, log, root, "2025-01-05", "test_emptied_lake").first()
+    assert (second.landed > 0, second.fact_rows, second.partition_present) == (True, 0, False)
+
+
+def test_upsert_goes_on_after_a_first_write_that_left_an_empty_folder(spark, tmp_path):
+    from obslake.operators.series import observations_with_lineage
+
+    log = L.log(spark, [(L.key("ok", "2025-01-04", "2025-01-04"), L.document(
+        location_id="ok", city="Ok City", state="AA", lat=-5.0, lon=-40.25, hours=L.day_hours("2025-01-04")))])
+    table = tmp_path / "fact"
+    table.mkdir()
+    jobs.merge_batch(spark, observations_with_lineage(log), str(table), str(tmp_path / "staging"), 0)
+    assert spark.read.parquet(str(table)).count() == 24
+
+
 def _split_parquet(table: pa.Table, folder: str, parts: int) -> None:
     os.makedirs(folder, exist_ok=True)
     step = max(1, (table.num_rows + parts - 1) // parts)
