@@ -31,21 +31,17 @@ from obslake.operators.summaries import location_dimension
 from obslake.session import ensure_utc
 from obslake.sources import tables
 from obslake.sources.landing import (
-    WINNER_BROADCAST_ROWS,
     bucket_state,
     current_results,
     only_raw,
-    winners_are_small,
 )
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, tables_dir: str,
-                 winner_broadcast_rows: int = WINNER_BROADCAST_ROWS):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
-        self.winner_broadcast_rows = winner_broadcast_rows
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
@@ -58,14 +54,9 @@ class Lake:
     def state(self) -> DataFrame:
         return bucket_state(self.log)
 
-    @cached_property
-    def small_winners(self) -> bool:
-        """Whether the winning ids fit the broadcast bound (checked once)."""
-        return winners_are_small(self.log, self.winner_broadcast_rows)
-
     def current(self, per_write) -> DataFrame:
         """``per_write`` applied to the current object of every key."""
-        return current_results(self.log, per_write, self.small_winners)
+        return current_results(self.log, per_write)
 
     def current_raw(self, per_write) -> DataFrame:
         """``per_write`` applied to the current RAW objects only."""

@@ -9,13 +9,16 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.functions.json_rules import inspect_json
 from obslake.functions.values import as_instant
-from obslake.sources.landing import bucket_state, key_contract
+from obslake.operators.quality import invalid_condition
+from obslake.operators.series import KEY, READINGS, observations_with_lineage
+from obslake.session import shared_dir
+from obslake.sources.landing import LOG_COLUMNS, bucket_state, key_contract, only_raw
 
 _FETCH_SCHEMA = T.StructType(
     [T.StructField("_ingestion", T.StructType([T.StructField("fetched_at", T.StringType())]))]
@@ -27,7 +30,7 @@ def station_of_key(key) -> F.Column:
     NULL when the key has none."""
     marker = "location_id="
     at = F.instr(key, marker)
-    rest = F.substring(key, at + len(marker), 1 << 20)
+    rest = F.substring(key, at + len(marker), F.length(key))
     return F.when(at > 0, F.substring_index(rest, "/", 1))
 
 
@@ -52,7 +55,7 @@ def raw_audit(writes: DataFrame) -> DataFrame:
     """
     key_ok = key_contract(F.col("object_key"))
     checked = writes.select("landing_id", "object_key", "body").withColumn(
-        "valid", F.when(key_ok, inspect_json("body")["valid"])
+        "valid", F.when(key_ok, inspect_json(F.when(key_ok, F.col("body")))["valid"])
     )
     reason = F.when(~key_ok, F.lit("key")).when(~F.col("valid"), F.lit("json"))
     return checked.select(
@@ -163,6 +166,93 @@ def older_write_wins(log: DataFrame) -> DataFrame:
     )
 
 
+def inverted_writes(log: DataFrame) -> DataFrame:
+    """RAW writes that carry an older fetch than an earlier write of their key.
+
+    ``newer_landing_id`` is the earlier write with the greatest fetch time (ties:
+    the last landed).  The greatest fetch so far is taken within each landing day
+    and over the days before it, so a key that is written very often is spread
+    over its days."""
+    writes = (
+        fetch_times(only_raw(log))
+        .filter(F.col("fetched_at").isNotNull())
+        .withColumn("day", F.to_date("landed_at"))
+        .withColumn("w", F.struct("fetched_at", "landed_at", "landing_id"))
+    )
+    days = writes.groupBy("object_key", "day").agg(F.max("w").alias("w"))
+    before = (Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("object_key").orderBy("day").rowsBetween(*before)
+    in_day = Window.partitionBy("object_key", "day").orderBy("landed_at", "landing_id").rowsBetween(*before)
+    earlier_days = days.select("object_key", "day", F.max("w").over(by_day).alias("earlier"))
+    newest = writes.withColumn("today", F.max("w").over(in_day)).join(earlier_days, ["object_key", "day"])
+    return (
+        newest.withColumn("newer", F.greatest("today", "earlier"))
+        .filter(F.col("newer.fetched_at") > F.col("fetched_at"))
+        .select("object_key", "landing_id", "fetched_at",
+                F.col("newer.landing_id").alias("newer_landing_id"),
+                F.col("newer.fetched_at").alias("newer_fetched_at"))
+    )
+
+
+def fetch_order_inversions(log: DataFrame) -> DataFrame:
+    """Inverted writes with ``reverted_hours``: the station hours of the newer
+    write that the inverted one lacks or gives other readings.  Only the bodies
+    of these pairs are unpacked."""
+    shared_dir(log.sparkSession)
+    pairs = inverted_writes(log).checkpoint()
+    ids = pairs.select(F.explode(F.array("landing_id", "newer_landing_id")).alias("landing_id")).distinct()
+    rows = observations_with_lineage(only_raw(log.select(*LOG_COLUMNS)).join(ids, "landing_id", "left_semi"))
+    # Adding zero turns -0.0 into 0.0, which are equal but would count as two set elements.
+    readings = F.struct(*[(F.col(c) + F.lit(0)).alias(c) for c in READINGS])
+    hours = (
+        rows.filter(F.col("observed_at").isNotNull())
+        .groupBy("landing_id", *KEY)
+        .agg(F.sort_array(F.collect_set(readings)).alias("readings"))
+        .checkpoint()
+    )
+    newer = hours.toDF("newer_landing_id", *KEY, "newer_readings")
+    older = hours.toDF("landing_id", "old_location", "old_hour", "old_readings")
+    mine = pairs.select("landing_id", "newer_landing_id").join(newer, "newer_landing_id")
+    same_hour = (
+        (mine["landing_id"] == older["landing_id"])
+        & mine["location_id"].eqNullSafe(older["old_location"])
+        & (mine["observed_at"] == older["old_hour"])
+    )
+    reverted = (
+        mine.join(older, same_hour, "left")
+        .groupBy(mine["landing_id"])
+        .agg(F.count_if(~F.col("newer_readings").eqNullSafe(F.col("old_readings"))).alias("reverted_hours"))
+    )
+    return pairs.join(reverted, "landing_id", "left").select(
+        *pairs.columns, F.coalesce("reverted_hours", F.lit(0)).alias("reverted_hours")
+    )
+
+
+def superseded_documents(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """RAW objects whose every hour has a newer valid reading in another object.
+
+    ``rows`` are the typed rows with lineage, ``state`` the current objects.  All
+    rows of an object share its fetch time, so a newer reading is always
+    another object's.  The rows are kept once per object and hour, so documents
+    are read a single time."""
+    shared_dir(rows.sparkSession)
+    per_object = rows.groupBy(*KEY, "object_key", "ingested_at").agg(
+        F.max(~invalid_condition()).alias("valid")
+    ).checkpoint()
+    newest = per_object.filter("valid").groupBy(*KEY).agg(F.max("ingested_at").alias("newest"))
+    covered = F.col("newest").isNotNull() & (
+        F.col("ingested_at").isNull() | (F.col("newest") > F.col("ingested_at"))
+    )
+    return (
+        per_object.join(newest, list(KEY), "left")
+        .groupBy("object_key")
+        .agg(F.min(covered).alias("superseded"), F.count(F.lit(1)).alias("hours"))
+        .filter("superseded")
+        .join(state, "object_key")
+        .select("object_key", "hours", "size_bytes")
+    )
+
+
 def current_objects(log: DataFrame) -> DataFrame:
     return bucket_state(log)
 

@@ -51,6 +51,21 @@ def invalid_condition() -> Column:
     return missing | F.coalesce(out_of_range, F.lit(False))
 
 
+def broken_rules() -> Column:
+    """Names of the columns that break a rule, sorted; empty for a valid row."""
+    in_range = {
+        "humidity_pct": F.col("humidity_pct").between(0, 100),
+        "weather_code": F.col("weather_code").between(0, 99),
+        "precipitation_mm": F.col("precipitation_mm") >= 0,
+        "wind_speed_kmh": F.col("wind_speed_kmh") >= 0,
+    }
+    names = [
+        F.when(~F.coalesce(in_range.get(name, F.col(name).isNotNull()), F.lit(False)), F.lit(name))
+        for name in sorted(REQUIRED)
+    ]
+    return F.array_compact(F.array(*names))
+
+
 def invalid_rows(rows: DataFrame) -> DataFrame:
     """Every row that breaks a rule, once per occurrence."""
     return rows.filter(invalid_condition())

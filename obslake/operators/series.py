@@ -86,6 +86,9 @@ OBSERVATION_COLUMNS = (
     "temperature_band",
 )
 
+# The measured values of one station hour.
+READINGS = ("temperature_c", "humidity_pct", "precipitation_mm", "weather_code", "wind_speed_kmh")
+
 CALENDAR = ("year", "month", "day")
 FACT_COLUMNS = OBSERVATION_COLUMNS + CALENDAR
 DESCRIPTIVE = ("city", "state", "latitude", "longitude")

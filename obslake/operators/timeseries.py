@@ -65,6 +65,30 @@ def hourly_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
+def rain_events(fact: DataFrame, gap_hours: int = 6) -> DataFrame:
+    """Wet hours of a station joined into storms.
+
+    A wet hour at most ``gap_hours`` after the one before it belongs to the same
+    event; hours that the fact lacks count as dry."""
+    p = F.col("precipitation_mm")
+    wet = _series(fact).filter((p > 0) & ~F.isnan(p))
+    step = F.unix_micros("observed_at") - F.lag(F.unix_micros("observed_at")).over(_by_station())
+    started = wet.select("location_id", "observed_at", "precipitation_mm",
+                         F.when(step <= gap_hours * HOUR_US, 0).otherwise(1).alias("starts"))
+    return (
+        started.withColumn("event", F.sum("starts").over(_by_station()))
+        .groupBy("location_id", "event")
+        .agg(
+            F.min("observed_at").alias("event_start"),
+            F.max("observed_at").alias("event_end"),
+            F.count(F.lit(1)).alias("wet_hours"),
+            F.sum("precipitation_mm").alias("precipitation_mm"),
+            F.max("precipitation_mm").alias("peak_mm"),
+        )
+        .drop("event")
+    )
+
+
 def temperature_anomalies(fact: DataFrame, z: float = 3.0) -> DataFrame:
     """Hours further than ``z`` population standard deviations from their
     station's monthly mean.  Groups with zero deviation give no row."""

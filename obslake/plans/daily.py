@@ -27,7 +27,7 @@ from obslake.operators.quality import enforce, quality_metrics
 from obslake.operators.series import latest_per_key, observations_with_lineage
 from obslake.operators.summaries import location_dimension
 from obslake.plans.ingest import ingest_period
-from obslake.plans.maintenance import add_partition, register_tables
+from obslake.plans.maintenance import add_partition, create_tables
 from obslake.plans.publish import clear_day, dimension_path, fact_path, merge_dimension, write_fact
 from obslake.session import ensure_utc, hadoop_exists
 from obslake.sources.landing import LOG_COLUMNS, current_results, only_raw, scan_landing_root
@@ -107,7 +107,7 @@ def load_day(
     merge_dimension(spark, location_dimension(fact), dimension_path(base))
     rows.unpersist()
 
-    register_tables(spark, base, database)
+    create_tables(spark, base, database)
     add_partition(spark, database, year, month, dom)
     fact_rows = (
         spark.read.parquet(fact_path(base))

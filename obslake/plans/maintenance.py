@@ -74,11 +74,8 @@ def compact_files(
     return spark.read.parquet(target).select(*columns)
 
 
-def register_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> DataFrame:
-    """Declare fact and dimension over ``root`` and register fact partitions.
-
-    Idempotent: the database and tables are created only if absent, and
-    recovering partitions again finds nothing new."""
+def create_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> None:
+    """Declare the fact and the dimension over ``root`` where they are absent."""
     base = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(
@@ -89,6 +86,14 @@ def register_tables(spark: SparkSession, root: str, database: str = "weather_lak
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{DIMENSION_DIR}` ({DIMENSION_DDL}) "
         f"USING parquet LOCATION '{base}/{DIMENSION_DIR}'"
     )
+
+
+def register_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> DataFrame:
+    """Declare fact and dimension over ``root`` and register fact partitions.
+
+    Idempotent: the database and tables are created only if absent, and
+    recovering partitions again finds nothing new."""
+    create_tables(spark, root, database)
     spark.sql(f"MSCK REPAIR TABLE `{database}`.`{FACT_DIR}`")
     return catalog_counts(spark, database)
 
@@ -117,6 +122,14 @@ def add_partition(spark: SparkSession, database: str, year: int, month: int, day
     )
 
 
+def drop_partition(spark: SparkSession, database: str, year: int, month: int, day: int) -> None:
+    """Forget one day in the catalog; the files of the external table stay."""
+    spark.sql(
+        f"ALTER TABLE `{database}`.`{FACT_DIR}` DROP IF EXISTS "
+        f"PARTITION (year={int(year)}, month={int(month)}, day={int(day)})"
+    )
+
+
 def scan_footprint(
     spark: SparkSession, path: str, condition: Column,
     budget_bytes: int = DEFAULT_SCAN_BUDGET, partition_by=PARTITION_COLUMNS,

@@ -32,14 +32,15 @@ def dimension_path(curated: str) -> str:
     return f"{curated.rstrip('/')}/{DIMENSION_DIR}"
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``fact`` under ``path``."""
+def write_fact(fact: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Replace the day partitions present in ``fact`` under ``path``, or with
+    ``replace_all`` the whole table."""
     (
         fact.select(*PUBLISHED_FACT_COLUMNS)
         .hint("rebalance", *PARTITION_COLUMNS)
         .sortWithinPartitions(*PARTITION_COLUMNS, "location_id", "observed_at")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
@@ -86,6 +87,8 @@ def merge_dimension(spark: SparkSession, new_rows: DataFrame, path: str) -> Data
             cond = candidates[c].eqNullSafe(current[c])
             same = cond if same is None else same & cond
         candidates = candidates.join(current, same, "left_anti")
+        if candidates.isEmpty():
+            return current
     candidates.coalesce(1).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*DIMENSION_COLUMNS)
 

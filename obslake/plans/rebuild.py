@@ -66,7 +66,7 @@ def read_raw_files(spark: SparkSession, raw_path: str) -> DataFrame:
     root = F.regexp_extract(F.lit(base), r"^(?:file:)?/*(.*)$", 1)
     return files.select(
         F.xxhash64("path").alias("landing_id"),
-        F.substring(relative, F.length(root) + 2, 1 << 20).alias("object_key"),
+        F.url_decode(F.replace(F.substring(relative, F.length(root) + 2, F.length(relative)), F.lit("+"), F.lit("%2B"))).alias("object_key"),
         "landed_at",
         "body",
     )
@@ -80,9 +80,7 @@ def raw_objects_from_log(log: DataFrame) -> DataFrame:
 def rows_from_log(log: DataFrame) -> DataFrame:
     """Typed rows (with lineage) of the current RAW objects of a landing log.
 
-    Parses only the winning writes when their ids can be broadcast, and
-    otherwise parses map-side and keeps the winners' rows, so bodies are
-    never shuffled."""
+    Documents are parsed where the log is read, so bodies are never shuffled."""
     return current_results(log, lambda writes: observations_with_lineage(only_raw(writes)))
 
 

@@ -19,6 +19,8 @@ derive FACT from the landing log instead.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +110,62 @@ def partition_row_count(lake: PublishedLake, year: int, month: int, day: int) ->
         F.lit(year).alias("year"), F.lit(month).alias("month"), F.lit(day).alias("day"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+REPORT_SCHEMA = "report string, city string, rows long, avg_temperature_c double, precipitation_mm double"
+
+
+def _totals(fact: DataFrame) -> DataFrame:
+    return fact.agg(
+        F.lit(None).cast("string").alias("city"),
+        F.count(F.lit(1)).alias("rows"),
+        F.round(F.avg("temperature_c"), 2).alias("avg_temperature_c"),
+        F.lit(None).cast("double").alias("precipitation_mm"),
+    )
+
+
+def _city_month(lake: PublishedLake, year: int, month: int) -> DataFrame:
+    """Rows, mean temperature and precipitation per city of the dimension; a
+    station with several dimension rows counts once for each."""
+    per_station = lake.fact.filter(_day(year, month)).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("temperature_c").alias("t_n"),
+        F.sum("temperature_c").alias("t"),
+        F.sum("precipitation_mm").alias("p"),
+    )
+    return (
+        per_station.join(lake.dimension.select("location_id", "city"), "location_id")
+        .groupBy("city")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.round(F.try_divide(F.sum("t"), F.sum("t_n")), 1).alias("avg_temperature_c"),
+            F.round(F.sum("p"), 1).alias("precipitation_mm"),
+        )
+    )
+
+
+def standing_reports(lake: PublishedLake, evidence: str, year: int, month: int, day: int) -> DataFrame:
+    """Totals of the whole fact and of one day, one month per city, and the
+    count of station hours stored twice, one ``report`` each.
+
+    Every report is saved as JSON under ``evidence``, and its run time under
+    ``evidence/timings``; the result is read back from there."""
+    twice = duplicate_keys(lake).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(None).cast("string").alias("city"), "rows",
+        F.lit(None).cast("double").alias("avg_temperature_c"),
+        F.lit(None).cast("double").alias("precipitation_mm"),
+    )
+    reports = {
+        "all_periods": _totals(lake.fact),
+        "one_day": _totals(lake.fact.filter(_day(year, month, day))),
+        "city_month": _city_month(lake, year, month),
+        "duplicate_keys": twice,
+    }
+    timings = []
+    for name, report in reports.items():
+        start = time.perf_counter()
+        report.withColumn("report", F.lit(name)).write.mode("overwrite").json(f"{evidence}/{name}")
+        timings.append((name, time.perf_counter() - start))
+    lake.spark.createDataFrame(timings, "report string, seconds double").coalesce(1).write.mode(
+        "overwrite").json(f"{evidence}/timings")
+    return lake.spark.read.schema(REPORT_SCHEMA).json([f"{evidence}/{name}" for name in reports])

@@ -22,6 +22,7 @@ from obslake.operators import (
     runs,
     summaries,
     timeseries,
+    versions,
 )
 from obslake.operators.series import PUBLISHED_FACT_COLUMNS
 from obslake.sources.landing import bucket_state
@@ -251,6 +252,18 @@ def temperature_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataF
     return summaries.temperature_quantiles_monthly(Lake(spark, tables_dir).fact)
 
 
+def rain_events(spark: SparkSession, tables_dir: str, gap_hours: int = 6) -> DataFrame:
+    """Storms per station: duration, total and peak precipitation."""
+    return timeseries.rain_events(Lake(spark, tables_dir).fact, gap_hours)
+
+
+def fact_change_feed(
+    spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
+) -> DataFrame:
+    """Station hours of the publishable fact that changed after ``since``."""
+    return versions.fact_change_feed(Lake(spark, tables_dir).log, since)
+
+
 def temperature_anomalies(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
     """Hours far from their station's monthly mean temperature."""
     return timeseries.temperature_anomalies(Lake(spark, tables_dir).fact, z)
@@ -321,6 +334,17 @@ def older_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket.older_write_wins(Lake(spark, tables_dir).log)
 
 
+def fetch_order_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delayed uploads and the hours each would wrongly revert."""
+    return bucket.fetch_order_inversions(Lake(spark, tables_dir).log)
+
+
+def superseded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RAW documents that can be archived without changing the fact."""
+    lake = Lake(spark, tables_dir)
+    return bucket.superseded_documents(lake.rows_lineage, lake.state)
+
+
 # ----------------------------------------------------- runs and requests
 
 
@@ -360,6 +384,12 @@ def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_completeness(lake.locations, lake.runs, lake.state)
 
 
+def run_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and station: hours from queueing to the first landing."""
+    lake = Lake(spark, tables_dir)
+    return runs.run_landing_lag(lake.locations, lake.runs, lake.log)
+
+
 # ---------------------------------------------------------- notifications
 
 

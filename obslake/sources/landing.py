@@ -8,9 +8,8 @@ the write with the greatest ``landed_at`` (ties: greatest ``landing_id``).
 Scale notes.  Bodies are the bulk of the data, so the winner of each key is
 decided on the narrow columns only: a grouped aggregate with map-side partial
 aggregation, which also keeps a hot key (one key holding a large share of
-all writes) from landing in one task.  The bodies of the winners are then
-fetched with an equi-join on the unique ``landing_id``; adaptive execution
-broadcasts the winner ids when they are small and shuffles evenly otherwise.
+all writes) from landing in one task.  What a report needs of a body is taken
+where the log is read, and joined to the winners on the unique ``landing_id``.
 """
 
 from __future__ import annotations
@@ -82,61 +81,24 @@ def winning_writes(log: DataFrame) -> DataFrame:
     )
 
 
-def spread_if_coarse(df: DataFrame, source: DataFrame, key: str = "landing_id") -> DataFrame:
-    """Hash-spread ``df`` over the cluster when ``source`` is read in fewer
-    splits than the cluster has task slots.
-
-    Parsing bodies is the heaviest per-row work of the lake.  A log stored in
-    few large row groups would otherwise be parsed by a handful of tasks;
-    a log of many splits (any large table) is left as it is, so no shuffle
-    is added at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
-
-
-# Largest set of winning landing ids broadcast to every task (about 16 bytes
-# each in the hashed relation).
-WINNER_BROADCAST_ROWS = 4_000_000
-
-
-def winners_are_small(log: DataFrame, limit: int = WINNER_BROADCAST_ROWS) -> bool:
-    """Whether the winning ids of ``log`` may be broadcast.
-
-    The log's row count bounds the winners and comes from Parquet footers;
-    only when it exceeds the limit is the narrow winner aggregate counted."""
-    if log.count() <= limit:
-        return True
-    return winning_writes(log).count() <= limit
-
-
-def current_results(log: DataFrame, per_write, small: bool | None = None) -> DataFrame:
-    """Apply ``per_write`` to the winning write of every key only.
+def current_results(log: DataFrame, per_write) -> DataFrame:
+    """``per_write`` applied to the writes, kept for the winner of every key.
 
     ``per_write`` maps a landing-log frame to a frame that keeps
-    ``landing_id``.  When the winning ids are small (checked), they are
-    broadcast and the log is filtered before ``per_write`` runs, so replaced
-    writes are never parsed.  Otherwise ``per_write`` runs map-side on every
-    write and only its narrow result is semi-joined with the winners: bodies,
-    the bulk of the data, never go through a shuffle."""
-    if small is None:
-        small = winners_are_small(log)
+    ``landing_id``.  It runs where the log is read, and only its narrow result
+    meets the winning ids, so bodies, the bulk of the data, never go through a
+    shuffle."""
     ids = winning_writes(log).select("landing_id")
-    writes = log.select(*LOG_COLUMNS)
-    if small:
-        kept = writes.join(F.broadcast(ids), "landing_id", "left_semi")
-        return per_write(spread_if_coarse(kept, log))
-    return per_write(writes).join(ids, "landing_id", "left_semi")
+    return per_write(log.select(*LOG_COLUMNS)).join(ids, "landing_id", "left_semi")
 
 
-def current_bodies(log: DataFrame, small: bool | None = None) -> DataFrame:
+def current_bodies(log: DataFrame) -> DataFrame:
     """The winning write of every key with its body.
 
     Columns: ``landing_id, object_key, landed_at, body``.  Prefer
     :func:`current_results` with a narrowing step where the bodies are not
     needed themselves."""
-    return current_results(log, lambda writes: writes, small)
+    return current_results(log, lambda writes: writes)
 
 
 def is_raw_key(key) -> F.Column:
@@ -183,7 +145,7 @@ def scan_landing_root(spark: SparkSession, root: str, key_prefix: str = "") -> D
             F.xxhash64("__q").alias("landing_id"),
             F.concat(
                 F.lit(key_prefix),
-                F.substring(F.col("__q"), F.length(F.col("__p")) + 2, 1 << 20),
+                F.substring(F.col("__q"), F.length(F.col("__p")) + 2, F.length(F.col("__q"))),
             ).alias("object_key"),
             "landed_at",
             "body",

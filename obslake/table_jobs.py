@@ -31,6 +31,50 @@ def rebuild_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rebuild_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every valid row of the landing log; the quarantine."""
+    from obslake.plans.quarantine import rebuild_with_quarantine
+
+    root = scratch_dir(spark, "quarantine")
+    return rebuild_with_quarantine(
+        spark, Lake(spark, tables_dir).log, f"{root}/curated", f"{root}/quarantine", f"{root}/quality"
+    )
+
+
+def refresh_lake(
+    spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
+) -> DataFrame:
+    """Publish the lake as of ``since``, then refresh it; the replaced days."""
+    from pyspark.sql import functions as F
+
+    from obslake.plans.quarantine import rebuild_with_quarantine
+    from obslake.plans.quarantine import refresh_lake as run
+
+    log = Lake(spark, tables_dir).log
+    root = scratch_dir(spark, "refresh")
+    paths = f"{root}/curated", f"{root}/quarantine"
+    before = log.filter(F.col("landed_at") <= F.to_timestamp(F.lit(since)))
+    rebuild_with_quarantine(spark, before, *paths, f"{root}/quality")
+    return run(spark, log, *paths, since, _database_for(root))
+
+
+def published_reports(
+    spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 1, day: int = 15
+) -> DataFrame:
+    """The standing reports over a freshly published lake, through the catalog."""
+    from obslake.plans.maintenance import register_tables
+    from obslake.plans.quarantine import rebuild_with_quarantine
+    from obslake.published import PublishedLake, standing_reports
+
+    root = scratch_dir(spark, "reports")
+    rebuild_with_quarantine(
+        spark, Lake(spark, tables_dir).log, f"{root}/curated", f"{root}/quarantine", f"{root}/quality"
+    )
+    database = _database_for(root)
+    register_tables(spark, f"{root}/curated", database)
+    return standing_reports(PublishedLake(spark, database), f"{root}/evidence", year, month, day)
+
+
 def ingest_period(
     spark: SparkSession, tables_dir: str, start: str = "2024-12-18", end: str = "2024-12-18"
 ) -> DataFrame:
