@@ -77,7 +77,7 @@ def plain_decimal(value: Column) -> Column:
         F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
-                            F.substring(digits, point + 1, F.lit(1 << 20))))
+                            F.substring(digits, point + 1, F.length(digits))))
     )
     return F.when(text.rlike(pattern), F.concat(sign, plain)).otherwise(text)
 

@@ -13,11 +13,18 @@ HOURLY = ("time", "temperature_2m", "relative_humidity_2m", "precipitation", "we
 LOG_SCHEMA = "landing_id long, object_key string, landed_at timestamp, body string"
 
 
-def document(location_id="belo_horizonte", city="Belo Horizonte", state="MG", lat=-19.9,
-             lon=-43.9, fetched_at="2025-02-01T00:00:00+00:00", start="2025-01-01",
+def reading(time):
+    """One hour's values, following from the hour: cool nights, a shower at six."""
+    hour = int(time[11:13])
+    return (time, 4.0 + hour / 2, 90 - hour, 1.2 if hour == 6 else 0.0, 61 if hour == 6 else 3, 10.0 + hour)
+
+
+def document(location_id="north_pier", city="Port Alder", state="QX", lat=54.25,
+             lon=7.5, fetched_at="2025-03-09T06:30:00+00:00", start="2025-01-01",
              end="2025-01-01", hours=None, **overrides):
-    """A RAW document; ``hours`` is a list of (time, temp, humidity, precip, code, wind)."""
-    hours = hours if hours is not None else [("2025-01-01T00:00", 21.5, 70, 0.0, 1, 8.0)]
+    """A RAW document; ``hours`` lists (time, temp, humidity, precip, code, wind),
+    by default the first hour of the period."""
+    hours = hours if hours is not None else [reading(f"{start}T00:00")]
     hourly = {name: [h[i] for h in hours] for i, name in enumerate(HOURLY)}
     hourly.update(overrides.pop("hourly", {}))
     doc = {
@@ -33,7 +40,7 @@ def document(location_id="belo_horizonte", city="Belo Horizonte", state="MG", la
     return json.dumps(doc, ensure_ascii=False)
 
 
-def key(location_id="belo_horizonte", start="2025-01-01", end="2025-01-01"):
+def key(location_id="north_pier", start="2025-01-01", end="2025-01-01"):
     return (f"raw/wx_archive/period={start}_{end}/location_id={location_id}/wx_archive.json")
 
 

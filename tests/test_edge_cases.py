@@ -102,7 +102,7 @@ def test_one_key_three_times(spark):
     rows = _rows(spark, writes)
     assert quality.quality_metrics(rows).first().duplicate_count == 2
     dups = quality.duplicate_keys(rows).collect()
-    assert [(r.location_id, r.occurrences) for r in dups] == [("belo_horizonte", 3)]
+    assert [(r.location_id, r.occurrences) for r in dups] == [("north_pier", 3)]
     fact = latest_per_key(rows)
     assert quality.duplicate_keys(fact).count() == 0
 
@@ -131,14 +131,14 @@ def test_latest_per_key_is_idempotent(spark, odd_dir):
 
 
 def test_station_with_two_coordinates(spark):
-    old = _doc(lat=-19.9, fetched_at="2025-02-01T00:00:00+00:00",
+    old = _doc(lat=54.25, fetched_at="2025-02-01T00:00:00+00:00",
                hours=[("2025-01-01T00:00", 20.0, 50, 0.0, 1, 1.0)])
-    new = _doc(lat=-19.8, fetched_at="2025-02-02T00:00:00+00:00",
+    new = _doc(lat=54.5, fetched_at="2025-02-02T00:00:00+00:00",
                hours=[("2025-01-01T01:00", 20.0, 50, 0.0, 1, 1.0)])
     fact = latest_per_key(_rows(spark, [(L.key(), old), (L.key("x"), new)]))
     assert summaries.location_dimension(fact).count() == 2
     latest = summaries.location_dimension_latest(fact).collect()
-    assert [(r.location_id, r.latitude) for r in latest] == [("belo_horizonte", -19.8)]
+    assert [(r.location_id, r.latitude) for r in latest] == [("north_pier", 54.5)]
     conflicts = summaries.dimension_conflicts(summaries.location_dimension(fact)).first()
     assert (conflicts.variants, conflicts.cities, conflicts.coordinates) == (2, 1, 2)
 

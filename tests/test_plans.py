@@ -39,10 +39,11 @@ def test_winners_are_chosen_without_reading_bodies(spark, small_dir):
     assert any("body" in s for s in schemas)
 
 
-def test_json_verdict_runs_after_the_winner_join(spark, small_dir):
+def test_bodies_are_parsed_before_any_shuffle(spark, small_dir):
     plan = _plan(reports.typed_observations(spark, small_dir))
-    # Tree text lists parents first: the Python evaluation is above the join.
-    assert plan.find("ArrowEvalPython") < plan.find("LeftSemi")
+    # Tree text lists parents first: the Python evaluation is below the join with the winners.
+    assert plan.find("LeftSemi") < plan.find("ArrowEvalPython")
+    assert "Exchange" not in plan[plan.find("ArrowEvalPython"):plan.find("FileScan")]
 
 
 def test_raw_prefix_filter_reaches_the_scan(spark, small_dir):

@@ -1,51 +1,44 @@
-"""The two ways of keeping only the current object of each key agree.
-
-Below the broadcast bound the winning ids are broadcast and only winners are
-parsed; beyond it every write is parsed map-side and the narrow results are
-semi-joined with the winners.  The bound is forced to zero here to run the
-second path on the small test tables."""
+"""Parsing every write and keeping the winners' rows gives what parsing only
+the current objects gives."""
 
 from __future__ import annotations
 
-import math
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from obslake.lake import Lake
 from obslake.operators import bucket, documents
+from obslake.operators.series import observations_with_lineage
+from obslake.sources.landing import only_raw
 
 
 def _rows(df):
-    def norm(v):
-        if isinstance(v, float) and math.isnan(v):
-            return "NaN"
-        if isinstance(v, list):
-            return tuple(v)
-        return v
-
-    return sorted(tuple((v is None, str(norm(v))) for v in r) for r in df.collect())
+    return sorted(tuple((v is None, str(v)) for v in r) for r in df.collect())
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
-def lakes(request, spark):
-    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    small, large = Lake(spark, tables_dir), Lake(spark, tables_dir, winner_broadcast_rows=0)
-    assert small.small_winners and not large.small_winners
-    return small, large
-
-
-def test_typed_rows_and_fact_agree(lakes):
-    small, large = lakes
-    assert _rows(small.rows) == _rows(large.rows)
-    assert _rows(small.fact) == _rows(large.fact)
-
-
-def test_document_level_reports_agree(lakes):
-    small, large = lakes
-    for per_write in (documents.schema_contract, documents.document_completeness,
-                      lambda w: documents.affected_days(w, "2024-12-01T00:00:00Z")):
-        a = small.current_raw(per_write).drop("landing_id")
-        b = large.current_raw(per_write).drop("landing_id")
-        assert _rows(a) == _rows(b)
-    assert _rows(small.current(bucket.raw_audit)) == _rows(large.current(bucket.raw_audit))
+def lake(request, spark):
+    return Lake(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture(scope="module")
+def current(lake):
+    newest = Window.partitionBy("object_key").orderBy(F.desc("landed_at"), F.desc("landing_id"))
+    return lake.log.withColumn("n", F.row_number().over(newest)).filter("n = 1").drop("n")
+
+
+@pytest.mark.parametrize("per_write", [
+    observations_with_lineage, documents.schema_contract, documents.document_completeness,
+    lambda w: documents.affected_days(w, "2024-12-01T00:00:00Z"),
+])
+def test_raw_steps_agree(lake, current, per_write):
+    got, wanted = lake.current_raw(per_write), per_write(only_raw(current))
+    assert _rows(got.select(*wanted.columns)) == _rows(wanted)
+
+
+def test_audit_agrees(lake, current):
+    wanted = bucket.raw_audit(current)
+    assert _rows(lake.current(bucket.raw_audit).select(*wanted.columns)) == _rows(wanted)
