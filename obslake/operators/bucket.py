@@ -133,13 +133,16 @@ def fetch_times(log: DataFrame) -> DataFrame:
 
 
 def late_landings(log: DataFrame, hours: float = 24) -> DataFrame:
-    """Writes that landed more than ``hours`` after their fetch."""
+    """Writes that landed more than ``hours`` after their fetch.
+
+    The lag is read first, so only the bodies of late writes are judged."""
+    fetched = as_instant(F.from_json("body", _FETCH_SCHEMA)["_ingestion"]["fetched_at"])
     lag = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
     return (
-        fetch_times(log)
-        .filter(F.col("fetched_at").isNotNull())
+        log.select("landing_id", "object_key", "landed_at", "body", fetched.alias("fetched_at"))
         .withColumn("lag_hours", lag)
         .filter(F.col("lag_hours") > hours)
+        .filter(inspect_json("body")["is_object"])
         .select("landing_id", "object_key", "fetched_at", "landed_at", "lag_hours")
     )
 

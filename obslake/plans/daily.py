@@ -5,8 +5,10 @@
 2. Read the bucket after landing: the existing landing log plus the objects
    just landed under ``<root>/raw``; the newest write of each key wins.
 3. Unpack the RAW objects that cover D and keep their typed rows of day D.
-   A cheap JVM read of each body's ``time`` array selects the candidates,
-   so only those are judged and parsed in full.  The quality gate applies
+   A table of the days that each object covers (:mod:`obslake.plans.object_days`)
+   tells when they landed, so only bodies of that span and of new writes are
+   read; a cheap JVM read of the ``time`` array then selects the candidates
+   to judge and parse in full.  The quality gate applies
    to all typed rows of the objects that cover D, before any fact write.
 4. Replace only D's fact partition (dynamic partition overwrite), merge the
    dimension so that other stations and days keep their rows, register the
@@ -28,6 +30,7 @@ from obslake.operators.series import latest_per_key, observations_with_lineage
 from obslake.operators.summaries import location_dimension
 from obslake.plans.ingest import ingest_period
 from obslake.plans.maintenance import add_partition, create_tables
+from obslake.plans.object_days import OBJECT_DAYS_DIR, hour_texts, landed_with_day
 from obslake.plans.publish import clear_day, dimension_path, fact_path, merge_dimension, write_fact
 from obslake.session import ensure_utc, hadoop_exists
 from obslake.sources.landing import LOG_COLUMNS, current_results, only_raw, scan_landing_root
@@ -38,37 +41,30 @@ RESULT_SCHEMA = (
 )
 
 
-_TIME_ONLY = "hourly struct<time array<string>>"
-
-
 def may_cover_day(day: str):
     """Column: the body has an hourly ``time`` element dated ``day``.
 
     A lenient JVM read of the ``time`` array only; it keeps every document
     the strict reading could unpack into a row of that day (and possibly a
     few more), so only these go on to the JSON verdict and the full parse."""
-    times = F.from_json(F.col("body"), _TIME_ONLY)["hourly"]["time"]
-    return F.coalesce(F.exists(times, lambda t: t.startswith(day)), F.lit(False))
+    return F.coalesce(F.exists(hour_texts(F.col("body")), lambda t: t.startswith(day)), F.lit(False))
 
 
-def rows_after_landing(spark: SparkSession, log: DataFrame, root: str,
-                       day: str | None = None) -> DataFrame:
-    """Typed rows (with lineage) of the current RAW objects of the landing
-    log plus the files under root/raw; with ``day``, of the objects that may
-    carry that day only."""
+def writes_after_landing(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """The landing log together with the files under root/raw."""
     writes = log.select(*LOG_COLUMNS)
     raw_root = f"{root.rstrip('/')}/raw"
     if hadoop_exists(spark, raw_root):
         landed = scan_landing_root(spark, raw_root, key_prefix="raw/")
         writes = writes.unionByName(landed.select(*LOG_COLUMNS))
+    return writes
 
-    def per_write(w: DataFrame) -> DataFrame:
-        w = only_raw(w)
-        if day is not None:
-            w = w.filter(may_cover_day(day))
-        return observations_with_lineage(w)
 
-    return current_results(writes, per_write)
+def rows_of_day(writes: DataFrame, root: str, day: str) -> DataFrame:
+    """Typed rows (with lineage) of the current RAW objects that may carry ``day``."""
+    landed = landed_with_day(writes, f"{root.rstrip('/')}/{OBJECT_DAYS_DIR}", day)
+    return current_results(
+        writes, lambda w: observations_with_lineage(only_raw(w).filter(landed).filter(may_cover_day(day))))
 
 
 def load_day(
@@ -93,7 +89,7 @@ def load_day(
         F.count_if(F.col("landed")).alias("landed"),
     ).first()
 
-    rows = rows_after_landing(spark, log, base, day).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows_of_day(writes_after_landing(spark, log, base), base, day).persist(StorageLevel.MEMORY_AND_DISK)
     on_day = F.to_date("observed_at") == F.to_date(F.lit(day))
     covering = rows.filter(on_day).select("landing_id").distinct()
     gated = rows.join(covering, "landing_id", "left_semi")

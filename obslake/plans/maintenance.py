@@ -10,9 +10,8 @@ Parquet tables and registers the partition directories found on storage.
 
 ``scan_footprint`` reports, per partition that a filter keeps, the files and
 bytes a query reads, against the whole table: the saving that partition
-pruning buys and whether a scan budget is exceeded.  File names and sizes
-come from the scan's ``_metadata`` column, so the listing is distributed
-like any other scan.
+pruning buys and whether a scan budget is exceeded.  It lists files with their
+sizes and opens none of them.
 """
 
 from __future__ import annotations
@@ -134,40 +133,32 @@ def scan_footprint(
     spark: SparkSession, path: str, condition: Column,
     budget_bytes: int = DEFAULT_SCAN_BUDGET, partition_by=PARTITION_COLUMNS,
 ) -> DataFrame:
-    """Files and bytes read per partition kept by ``condition``.
+    """Files and bytes read per partition kept by ``condition`` on the partition columns.
 
     Columns: the partition columns, ``files``, ``bytes``, then the query's
     totals ``scan_files`` and ``scan_bytes``, the table's ``table_files``
     and ``table_bytes``, ``saving`` (share of table bytes pruning avoids)
-    and ``over_budget``.  ``_metadata.file_size`` is the whole file, an
-    upper bound of the bytes read."""
-    def per_file(df: DataFrame) -> DataFrame:
-        return df.select(
-            *partition_by,
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("size"),
-        ).distinct()
-
-    table = spark.read.parquet(path)
-    kept = per_file(table.filter(condition))
-    whole = per_file(table)
-    scan_files = kept.agg(F.count(F.lit(1))).scalar()
-    scan_bytes = kept.agg(F.coalesce(F.sum("size"), F.lit(0))).scalar()
-    table_files = whole.agg(F.count(F.lit(1))).scalar()
-    table_bytes = whole.agg(F.sum("size")).scalar()
+    and ``over_budget``.  Sizes are those of whole files, an upper bound of
+    the bytes read."""
+    files = spark.read.format("binaryFile").load(path).select(
+        *partition_by, "length", F.coalesce(condition, F.lit(False)).alias("kept"))
+    total = files.agg(F.struct(
+        F.count_if("kept").alias("scan_files"),
+        F.coalesce(F.sum(F.when(F.col("kept"), F.col("length"))), F.lit(0)).alias("scan_bytes"),
+        F.count(F.lit(1)).alias("table_files"),
+        F.sum("length").alias("table_bytes"),
+    )).scalar()
     return (
-        kept.groupBy(*partition_by)
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("size").cast("long").alias("bytes"))
+        files.where("kept")
+        .groupBy(*partition_by)
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        .withColumn("total", total)
         .select(
             *partition_by,
             "files",
             "bytes",
-            scan_files.alias("scan_files"),
-            scan_bytes.cast("long").alias("scan_bytes"),
-            table_files.alias("table_files"),
-            table_bytes.cast("long").alias("table_bytes"),
-            (1 - scan_bytes / table_bytes).alias("saving"),
-            (scan_bytes > F.lit(budget_bytes)).alias("over_budget"),
+            "total.*",
+            (1 - F.col("total.scan_bytes") / F.col("total.table_bytes")).alias("saving"),
+            (F.col("total.scan_bytes") > budget_bytes).alias("over_budget"),
         )
     )
-

@@ -1,0 +1,48 @@
+"""Which days the landed objects cover, kept as a table beside the lake.
+
+The table has a row per write and day found in its body (``day`` is NULL for
+a write without any).  A load adds only the writes it lacks, and asks the table
+when the writes of one day landed, so it reads the bodies of that span and not
+those of the whole landing log.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from obslake.session import hadoop_exists
+from obslake.sources.landing import only_raw
+
+OBJECT_DAYS_DIR = "object_days"
+_SCHEMA = "landing_id long, landed_at timestamp, day string"
+_WRITE = ("landing_id", "landed_at")
+
+
+def hour_texts(body: Column) -> Column:
+    """The hourly ``time`` array of a body by a lenient read on the JVM; NULL if there is none."""
+    return F.from_json(body, "hourly struct<time array<string>>")["hourly"]["time"]
+
+
+def _span(writes: DataFrame) -> Column:
+    """Condition: landed within the span of ``writes``; false for all rows if there are none."""
+    first, last = writes.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    if first is None:
+        return F.lit(False)
+    return F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
+def landed_with_day(writes: DataFrame, path: str, day: str) -> Column:
+    """Condition on ``landed_at`` that holds for every write whose body has hours of ``day``.
+
+    First adds to the table at ``path`` the days of the writes it lacks.  Writes
+    that landed among them may be added once more, which changes nothing.
+    ``landed_at`` is never NULL."""
+    spark = writes.sparkSession
+    raw = only_raw(writes)
+    new = raw.select(*_WRITE)
+    if hadoop_exists(spark, path):
+        new = new.join(spark.read.schema(_SCHEMA).parquet(path).select(*_WRITE), list(_WRITE), "left_anti")
+    days = F.array_distinct(F.transform(hour_texts(F.col("body")), lambda t: F.left(t, F.lit(10))))
+    raw.where(_span(new)).select(*_WRITE, F.explode_outer(days).alias("day")).write.mode("append").parquet(path)
+    return _span(spark.read.schema(_SCHEMA).parquet(path).where(F.col("day") == day))

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.operators import quality, summaries
-from obslake.operators.joins import lookup_join
 from obslake.plans.publish import DIMENSION_DIR, FACT_DIR
 from obslake.session import ensure_utc
 
@@ -84,8 +83,7 @@ def city_month_summary(lake: PublishedLake, year: int, month: int) -> DataFrame:
             F.count("precipitation_mm").alias("p_n"),
         )
     )
-    joined = lookup_join(per_station, lake.dimension.select("location_id", "city"),
-                         "location_id")
+    joined = per_station.join(lake.dimension.select("location_id", "city"), "location_id")
     return (
         joined.groupBy("city")
         .agg(

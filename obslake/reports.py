@@ -17,6 +17,7 @@ from obslake.lake import Lake
 from obslake.operators import (
     bucket,
     documents,
+    gaps,
     notifications,
     quality,
     runs,
@@ -161,12 +162,10 @@ def fact_dimension_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FACT with the station master's current attributes."""
-    from obslake.operators.joins import lookup_join
-
     lake = Lake(spark, tables_dir)
     master = lake.locations.select("location_id", "city", "state", "latitude", "longitude")
     facts = lake.fact.select("location_id", "observed_at", "temperature_c", "precipitation_mm")
-    return lookup_join(facts, master, "location_id")
+    return facts.join(master, "location_id")
 
 
 def band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,6 +256,11 @@ def rain_events(spark: SparkSession, tables_dir: str, gap_hours: int = 6) -> Dat
     return timeseries.rain_events(Lake(spark, tables_dir).fact, gap_hours)
 
 
+def fill_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated temperature of every hour missing inside a station's series."""
+    return gaps.fill_missing_hours(Lake(spark, tables_dir).fact)
+
+
 def fact_change_feed(
     spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
 ) -> DataFrame:

@@ -55,3 +55,9 @@ def hadoop_exists(spark: SparkSession, uri: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def hadoop_remove(spark: SparkSession, uri: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -128,6 +128,17 @@ def notification_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def live_objects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects that exist in the bucket, from the notification stream."""
+    from obslake.streaming.jobs import live_objects
+
+    root = scratch_dir(spark, "live-objects")
+    return live_objects(
+        spark, stream_source(tables_dir, "object_events"), Lake(spark, tables_dir).events.schema,
+        f"{root}/last_records", f"{root}/checkpoint",
+    )
+
+
 def stream_upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest row per station hour, upserted from every landed write."""
     from obslake.streaming.jobs import upsert_fact

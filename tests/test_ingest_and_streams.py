@@ -19,6 +19,7 @@ import brute
 import lakedata as L
 from obslake.functions.json_rules import strict_json_ok
 from obslake.plans import daily, ingest
+from obslake.plans.object_days import OBJECT_DAYS_DIR
 from obslake.session import scratch_dir
 from obslake.streaming import jobs
 
@@ -297,6 +298,8 @@ def test_day_candidates_keep_every_row_of_the_day(spark, odd_dir, tmp_path, day)
     from pyspark.sql import functions as F
 
     from obslake.lake import Lake
+    from obslake.operators.series import observations_with_lineage
+    from obslake.sources.landing import current_results, only_raw
 
     log = Lake(spark, odd_dir).log
     root = str(tmp_path / "empty-lake")
@@ -307,9 +310,53 @@ def test_day_candidates_keep_every_row_of_the_day(spark, odd_dir, tmp_path, day)
     def rows(df):
         return sorted(tuple(str(v) for v in r) for r in df.filter(on_day).select(*cols).collect())
 
-    picked = daily.rows_after_landing(spark, log, root, day)
-    everything = daily.rows_after_landing(spark, log, root)
-    assert rows(picked) == rows(everything)
+    writes = daily.writes_after_landing(spark, log, root)
+    everything = current_results(writes, lambda w: observations_with_lineage(only_raw(w)))
+    assert rows(daily.rows_of_day(writes, root, day)) == rows(everything)
+    # A second load finds the table of days and reads the same rows.
+    assert rows(daily.rows_of_day(writes, root, day)) == rows(everything)
+
+
+def test_daily_load_reads_only_bodies_that_landed_with_the_day(spark, tmp_path):
+    days = ["2025-01-02", "2025-01-03", "2025-01-04"]
+    pairs = [(L.key("ok", d, d), L.document(location_id="ok", hours=L.day_hours(d))) for d in days]
+    log, root = str(tmp_path / "log"), str(tmp_path / "lake")
+    L.log(spark, pairs[:2]).write.parquet(log)
+    assert daily.rows_of_day(spark.read.parquet(log), root, days[0]).count() == 24
+    index = spark.read.parquet(f"{root}/{OBJECT_DAYS_DIR}")
+    assert sorted((r.landing_id, r.day) for r in index.collect()) == [(1, days[0]), (2, days[1])]
+    L.log(spark, pairs).where("landing_id = 3").write.mode("append").parquet(log)
+    rows = daily.rows_of_day(spark.read.parquet(log), root, days[2])
+    assert {r.landing_id for r in rows.collect()} == {3}
+    added = spark.read.parquet(f"{root}/{OBJECT_DAYS_DIR}").collect()
+    assert sorted((r.landing_id, r.day) for r in added) == list(zip([1, 2, 3], days, strict=True))
+    spark.conf.set("spark.sql.maxMetadataValueLength", 1000)
+    plan = daily.rows_of_day(spark.read.parquet(log), root, days[2])._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataValueLength")
+    assert "GreaterThanOrEqual(landed_at,2025-02-01" in plan
+
+
+def test_live_objects_follow_the_sequencer_not_the_arrival(spark, tmp_path):
+    made, gone = "ObjectCreated:Put", "ObjectRemoved:Delete"
+    # All notifications are made up for the test: (message, event, key, sequencer, size).
+    sent = [
+        (1, made, "raw/a+b.json", "0A1", 10), (2, gone, "raw/a+b.json", "0a2", None),   # removed
+        (3, made, "raw/c.json", "0B", 5), (4, made, "raw/c.json", "0B01", 7),           # rewritten
+        (5, made, "raw/d.json", None, 3), (6, gone, "raw/d.json", "00", None),          # no sequencer ranks lowest
+        (7, made, "raw/e.json", "0C0", 1), (8, made, "raw/e.json", "0c", 2),            # equal, later message
+        (9, "ObjectTagging:Put", "raw/f.json", "01", 1), (10, made, None, "01", 1),     # do not count
+    ]
+    kind = ("message_id long, sent_at timestamp, records array<struct<eventTime:string,eventName:string,"
+            "s3:struct<bucket:struct<name:string>,object:struct<key:string,size:bigint,sequencer:string>>>>")
+    rows = [(m, L.T0, [("2025-02-01T00:00:00.000Z", e, (("lake",), (k, size, seq)))]) for m, e, k, seq, size in sent]
+    rows.append(rows[0])
+    for name, order in (("forward", rows), ("backward", rows[::-1])):
+        source, table, checkpoint = (str(tmp_path / name / part) for part in ("in", "table", "checkpoint"))
+        for half in (order[:6], order[6:]):  # a stop and a restart between the halves
+            spark.createDataFrame(half, kind).coalesce(1).write.mode("append").parquet(source)
+            live = jobs.live_objects(spark, source, spark.read.parquet(source).schema, table, checkpoint)
+        assert sorted((r.bucket, r.object_key, r.size_bytes) for r in live.collect()) == [
+            ("lake", "raw/c.json", 7), ("lake", "raw/e.json", 2)]
 
 
 def test_load_day_with_no_reply_at_all(spark, source):
