@@ -19,7 +19,7 @@ import brute
 import lakedata as L
 from obslake.functions.json_rules import strict_json_ok
 from obslake.plans import daily, ingest
-from obslake.plans.object_days import OBJECT_DAYS_DIR
+from obslake.plans.object_days import OBJECT_DAYS_DIR, landed_with_day
 from obslake.session import scratch_dir
 from obslake.streaming import jobs
 
@@ -330,10 +330,9 @@ def test_daily_load_reads_only_bodies_that_landed_with_the_day(spark, tmp_path):
     assert {r.landing_id for r in rows.collect()} == {3}
     added = spark.read.parquet(f"{root}/{OBJECT_DAYS_DIR}").collect()
     assert sorted((r.landing_id, r.day) for r in added) == list(zip([1, 2, 3], days, strict=True))
-    spark.conf.set("spark.sql.maxMetadataValueLength", 1000)
-    plan = daily.rows_of_day(spark.read.parquet(log), root, days[2])._jdf.queryExecution().executedPlan().toString()
-    spark.conf.unset("spark.sql.maxMetadataValueLength")
-    assert "GreaterThanOrEqual(landed_at,2025-02-01" in plan
+    writes = spark.read.parquet(log)
+    span = landed_with_day(writes, f"{root}/{OBJECT_DAYS_DIR}", days[1])
+    assert [r.landing_id for r in writes.where(span).collect()] == [2]
 
 
 def test_live_objects_follow_the_sequencer_not_the_arrival(spark, tmp_path):
