@@ -7,8 +7,8 @@ frequent words fill classes of equal size.  All others belong to a class by thei
 shape, within which they follow their counts in the corpus.
 
 Word counts cover all training text.  Weights are trained by gradient steps that
-run on every partition at once and are then averaged, over every ``stride``-th
-word of every training text.
+run on every partition at once and are then averaged, over every word and every
+end of the training texts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.common import column, materialise, nonempty, words
+from obslake.llm.common import column, materialise, nonempty, ranges, words
 
 END = b""  # no word is empty, so this stands for the end of a text
 _SIDE = 32  # word classes, words in each, and shape classes
@@ -33,6 +33,7 @@ _TABLE_WORDS = 1 << 18
 _TABLE_LENGTH = 64
 _CHUNK = 4096
 _BATCH = 1024
+_HELD = 64 * _BATCH
 _FLUSH = 400_000
 _SUMMERS = 8
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -94,9 +95,37 @@ def _inner(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return (rows * 31 + classes[:, None] * 257) % _ROWS
 
 
+def _highest(scores: np.ndarray) -> np.ndarray:
+    """Highest score of each row, by halves; the number of columns is a power of two."""
+    while scores.shape[1] > 1:
+        half = scores.shape[1] // 2
+        scores = np.maximum(scores[:, :half], scores[:, half:])
+    return scores
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    return (values @ np.ones(values.shape[1], values.dtype))[:, None]
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores -= _highest(scores)
+    scores -= np.log(_sums(np.exp(scores)))
+    return scores
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= _highest(scores)
+    np.exp(scores, out=scores)
+    scores /= _sums(scores)
+    return scores
+
+
+def _gathered(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each example's features, and the bias."""
+    scores = weights.take(rows[:, 0], axis=0, mode="clip")
+    for r in rows.T[1:]:
+        scores += weights.take(r, axis=0, mode="clip")
+    scores += bias
     return scores
 
 
@@ -120,61 +149,93 @@ class Weights:
         return cls(np.zeros((_ROWS, _CLASSES), np.float32), np.zeros((_ROWS, _SIDE), np.float32), outer_bias, inner_bias)
 
     def of_class(self, rows: np.ndarray) -> np.ndarray:
-        return _log_softmax(sum((self.outer.take(r, axis=0, mode="clip") for r in rows.T), self.outer_bias))
+        """Scores of all classes, before the softmax."""
+        return _gathered(self.outer, rows, self.outer_bias)
 
     def within(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        return _log_softmax(sum((self.inner.take(r, axis=0, mode="clip") for r in _inner(rows, classes).T),
-                                self.inner_bias[classes]))
+        """Scores of the words in each example's class, before the softmax."""
+        return _gathered(self.inner, _inner(rows, classes), self.inner_bias[classes])
 
     def score(self, ids: np.ndarray, classes: np.ndarray, places: np.ndarray) -> float:
         """Natural logarithm of the probability of all classes, and of words that the softmax decides."""
         rows, total = features(ids), 0.0
         for at in range(0, len(ids), _CHUNK):
             part = slice(at, at + _CHUNK)
-            picked = self.of_class(rows[part])[np.arange(len(classes[part])), classes[part]]
+            picked = _log_softmax(self.of_class(rows[part]))[np.arange(len(classes[part])), classes[part]]
             total += float(picked.sum(dtype=np.float64))
             known = np.flatnonzero(places[part] >= 0)
             if len(known):
-                found = self.within(rows[part][known], classes[part][known])
+                found = _log_softmax(self.within(rows[part][known], classes[part][known]))
                 total += float(found[np.arange(len(known)), places[part][known]].sum(dtype=np.float64))
         return total
 
 
 def _step(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, slope: np.ndarray, rate: float) -> None:
     """One adaptive gradient step; ``seen`` gathers each row's squared slopes."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    sums = np.add.reduceat(slope[order], starts, axis=0)
-    touched = ordered[starts]
-    seen[touched] += sums * sums
-    weights[touched] -= rate * sums / np.sqrt(seen[touched] + 1.0)
-
-
-def _train_here(batches: Iterator[pa.RecordBatch], start: Weights, rate: float) -> Iterator[pa.RecordBatch]:
+    touched, times = ordered[starts], np.diff(starts, append=len(rows))
+    sums = slope.take(order[starts], axis=0)
+    again = np.flatnonzero(times > 1)
+    if len(again):  # rows used once need no summing, which is most of them
+        several = ranges(starts[again], times[again])
+        member = np.zeros((len(again), len(several)), np.float32)
+        member[np.repeat(np.arange(len(again)), times[again]), np.arange(len(several))] = 1
+        sums[again] = member @ slope.take(order[several], axis=0)
+    squares = seen.take(touched, axis=0)
+    squares += sums * sums
+    _put(seen, touched, squares)
+    squares += 1
+    sums *= rate
+    sums /= np.sqrt(squares, out=squares)
+    _put(weights, touched, np.subtract(weights.take(touched, axis=0), sums, out=sums))
+
+
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Replace whole rows, each copied as one item."""
+    item = np.dtype((np.void, table.itemsize * table.shape[1]))
+    table.view(item)[rows, 0] = values.view(item)[:, 0]
+
+
+def examples(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[np.ndarray]:
+    """Four features, class and place of every word and text end, in steps of up to ``_BATCH`` rows."""
+    held, size = [], 0
+    for batch in nonempty(batches):
+        for text in column(batch, "text"):
+            ids, _ = known.encode(text.as_py())
+            held.append(np.column_stack([features(ids), *known.classes(ids)]))
+            size += len(ids)
+            if size >= _HELD:
+                joined, full = np.concatenate(held), size - size % _BATCH
+                yield from np.split(joined[:full], full // _BATCH)
+                held, size = [joined[full:].copy()], size - full
+    if size:
+        joined = np.concatenate(held)
+        yield from (joined[at:at + _BATCH] for at in range(0, size, _BATCH))
+
+
+def _train_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, start: Weights,
+                rate: float) -> Iterator[pa.RecordBatch]:
     """Gradient steps over one partition; gives its change of the weights, times how often each row was used."""
     now = Weights(start.outer.copy(), start.inner.copy(), start.outer_bias, start.inner_bias)
     seen = [np.zeros_like(now.outer), np.zeros_like(now.inner)]
     uses = [np.zeros(_ROWS, np.float32), np.zeros(_ROWS, np.float32)]
-    for batch in nonempty(batches):
-        for data in column(batch, "examples"):
-            examples = np.frombuffer(data.as_py(), np.uint16).reshape(-1, 6).astype(np.int64)
-            for at in range(0, len(examples), _BATCH):
-                part = examples[at:at + _BATCH]
-                rows, classes = part[:, :4], part[:, 4]
-                slope = np.exp(now.of_class(rows))
-                slope[np.arange(len(part)), classes] -= 1
-                for r in rows.T:
-                    _step(now.outer, seen[0], r, slope, rate)
-                uses[0] += np.bincount(rows.ravel(), minlength=_ROWS)
-                known = part[part[:, 5] < _SIDE]
-                if len(known):
-                    slope = np.exp(now.within(known[:, :4], known[:, 4]))
-                    slope[np.arange(len(known)), known[:, 5]] -= 1
-                    rows = _inner(known[:, :4], known[:, 4])
-                    for r in rows.T:
-                        _step(now.inner, seen[1], r, slope, rate)
-                    uses[1] += np.bincount(rows.ravel(), minlength=_ROWS)
+    for part in examples(batches, known):
+        rows, classes = part[:, :4], part[:, 4]
+        slope = _softmax(now.of_class(rows))
+        slope[np.arange(len(part)), classes] -= 1
+        for r in rows.T:
+            _step(now.outer, seen[0], r, slope, rate)
+        uses[0] += np.bincount(rows.ravel(), minlength=_ROWS)
+        inside = part[part[:, 5] >= 0]
+        if len(inside):
+            slope = _softmax(now.within(inside[:, :4], inside[:, 4]))
+            slope[np.arange(len(inside)), inside[:, 5]] -= 1
+            rows = _inner(inside[:, :4], inside[:, 4])
+            for r in rows.T:
+                _step(now.inner, seen[1], r, slope, rate)
+            uses[1] += np.bincount(rows.ravel(), minlength=_ROWS)
     parts = [(now.outer - start.outer) * uses[0][:, None], (now.inner - start.inner) * uses[1][:, None], *uses]
     yield _vector(np.concatenate([p.ravel() for p in parts]))
 
@@ -245,26 +306,14 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       shape_total, shape_distinct)
 
 
-def train(texts: DataFrame, known: Vocabulary, stride: int = 16, rounds: int = 3, rate: float = 0.3) -> Weights:
+def train(texts: DataFrame, known: Vocabulary, rounds: int = 3, rate: float = 0.3) -> Weights:
     """Fit the weights to ``texts`` (text binary): ``rounds`` times, every partition trains and the results are averaged."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(known)
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in nonempty(batches):
-            held = []
-            for text in column(batch, "text"):
-                ids, _ = shared.value.encode(text.as_py())
-                classes, places = shared.value.classes(ids)
-                part = slice(len(ids) % stride, None, stride)
-                held.append(np.column_stack([features(ids)[part], classes[part], places[part]]).astype(np.uint16))
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], names=["examples"])
-
-    drawn = materialise(texts.mapInArrow(examples, "examples binary"), "examples")
     now = Weights.start(known)
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(now)
-        changes = drawn.mapInArrow(lambda b, start=start: _train_here(b, start.value, rate), "vector binary")
+        changes = texts.mapInArrow(lambda b, start=start: _train_here(b, shared.value, start.value, rate), "vector binary")
         total = None
         for row in changes.repartition(_SUMMERS).mapInArrow(_add_up, "vector binary").toLocalIterator():
             part = np.frombuffer(row["vector"], np.float32)
@@ -282,7 +331,7 @@ _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long
            "rare array<binary>")
 
 
-def score_documents(docs: DataFrame, held_out: Column, stride: int = 16, rounds: int = 3) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out`` and score all of them.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -296,7 +345,7 @@ def score_documents(docs: DataFrame, held_out: Column, stride: int = 16, rounds:
     texts = rows.where("not held_out").select("text")
     counts = count_words(texts)
     known = vocabulary(counts)
-    weights = train(texts, known, stride, rounds)
+    weights = train(texts, known, rounds)
     shared = spark.sparkContext.broadcast((known, weights))
     base = np.log10(known.total + 0.1 * (known.distinct + 1))
 

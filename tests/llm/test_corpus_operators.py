@@ -145,7 +145,7 @@ def test_languages_of_held_out_and_mixed_texts(docs, none):
 
 def test_scores_follow_counts_and_beat_them(docs, none):
     held = F.col("doc_id") % 10 == 0
-    rows = {r.doc_id: r for r in maxent.score_documents(docs, held, stride=1).collect()}
+    rows = {r.doc_id: r for r in maxent.score_documents(docs, held).collect()}
     words = {r.doc_id: [*(r.text or "").split(), ""] for r in docs.collect()}
     counts = Counter(w for i, found in words.items() if i % 10 for w in found)
     total, distinct = sum(counts.values()), len(counts)
@@ -158,6 +158,20 @@ def test_scores_follow_counts_and_beat_them(docs, none):
     assert maxent.score_documents(none, held).count() == 0
 
 
+def test_short_texts_and_text_ends_are_learned(spark):
+    texts = ["one two three", "two one", "three two one one"] * 30
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in maxent.score_documents(table, F.lit(False)).collect()}
+    assert all(r.score > r.base_score + 0.2 for r in rows.values())
+    binary = table.select(F.col("text").cast("binary"))
+    known = maxent.vocabulary(maxent.count_words(binary))
+    batch = binary.toArrow().to_batches()
+    classes = np.concatenate([part[:, 4:] for part in maxent.examples(iter(batch), known)])
+    ends = np.column_stack(known.classes(np.array([known.ids[maxent.END]])))
+    assert len(classes) == sum(len(t.split()) + 1 for t in texts)
+    assert (classes == ends).all(axis=1).sum() == len(texts)
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item)], "item_id long, text string")
