@@ -32,6 +32,7 @@ _FILES = "name string, first_id long, tokens long"
 _BLOCK_TOKENS = 4 << 20
 _CACHED_WORDS = 700_000
 _CACHED_LENGTH = 64
+_SPECIAL = b"<|"  # special tokens start with it
 _PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 # Per control byte: the lengths of its four ids, and which of their sixteen bytes are stored.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
@@ -56,11 +57,12 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class WordEncoder(dict):
-    """Ids of single words, remembered: little-endian 32-bit numbers by word, A-Z in lower case.
+    """Ids of single words, remembered: little-endian 32-bit numbers by word.
 
     Whole texts are encoded word by word.  That is exact for tokenizers that
-    ignore case, drop spaces, and split between a word and the punctuation
-    behind it."""
+    ignore case, drop spaces, and split between a letter or digit and the
+    punctuation behind it.  Words have A-Z in lower case, except those that may
+    hold a special token, whose case counts."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -69,9 +71,9 @@ class WordEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
-        if b"<|" in word:  # may hold a special token
+        if _SPECIAL in word:
             ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        elif stem and len(stem) < len(word):
+        elif len(stem) < len(word) and stem[-1:].isalnum():  # a run of punctuation stays whole
             return self._keep(word, self[stem] + self[word[len(stem):]])
         elif word.isalpha():
             ids = [token.id for token in self.model.tokenize(word.decode())]
@@ -90,7 +92,10 @@ class WordEncoder(dict):
         """A whole text's ids, with ``end`` behind them."""
         if len(self) > _CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, words(text))) + end
+        found = words(text)
+        if _SPECIAL in text:
+            found = [word if _SPECIAL in word else word.lower() for word in text.split()]
+        return b"".join(map(self.__getitem__, found)) + end
 
 
 @lru_cache(maxsize=1)

@@ -128,6 +128,19 @@ def test_token_files_round_trip(docs, none):
     assert tokens.read_tokens(*tokens.write_tokens(none, file, 1)).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    texts = ["He said “hello”. Then", "«oui», non", "the dogs'. Cats'!", "(and so on …) end", "a\\. b\\\\!?", "x <|ENDOFTEXT|> Y",
+             "x <|endoftext|>Y. Z", "A<|b|>C D", "it's. IT'S! 12. é. É!) ...", "don't'. '.' .' \"Well,\" she", "日本。). ²."]
+    # Invented words: all short mixes of letters, digits and punctuation.
+    rng = random.Random(2)
+    texts += ["".join(rng.choice("aS1é'\"”…».,)\\<|>_ ") for _ in range(12)) for _ in range(3000)]
+    for text in texts:
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == want, text
+
+
 def test_packed_ranks_of_every_length():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], "<u4")
     for n in range(len(ranks) + 1):
