@@ -18,8 +18,12 @@ from obslake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter, and null texts."""
+    """Drop documents in which no language can be told: those without any letter, and null texts.
+
+    A corpus without labels teaches no language, but is judged by the same rule."""
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letters(docs["text"]))
     return docs.where(language.languages(docs["text"], model)["lang"] != language.UNKNOWN)
 
 

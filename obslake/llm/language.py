@@ -66,6 +66,10 @@ def _features(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.flatnonzero(space[:n]), buckets, _SCRIPT_OF[pairs]
 
 
+def _has_letter(text: bytes | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text.decode(errors="ignore")))
+
+
 @dataclass
 class Model:
     """What was learned: ``table`` has a row per n-gram bucket and a column per language."""
@@ -113,7 +117,7 @@ class Model:
 
     def label(self, text: bytes | None) -> dict:
         """Main language, its share of the words with letters, and the spans in order."""
-        if not self.languages or not text or not any(map(str.isalpha, text.decode(errors="ignore"))):
+        if not self.languages or not _has_letter(text):
             return {"lang": UNKNOWN, "score": 0.0, "spans": []}
         scores, letters = self.word_scores(text)
         path = self.best_path(scores)
@@ -180,3 +184,13 @@ def languages(text: Column, model: Model) -> Column:
         return pa.array([model.label(t.as_py()) for t in texts], kind)
 
     return identify(text.cast("binary"))
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text column holds a letter, false for null."""
+
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array([_has_letter(t.as_py()) for t in texts], pa.bool_())
+
+    return check(text.cast("binary"))

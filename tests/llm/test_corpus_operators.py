@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from obslake.llm import chat, decontaminate, html, language, maxent, mixing, simhash, tokens, topk, warc
 from obslake.llm.components import connected_components
 
@@ -171,6 +172,12 @@ def test_scores_follow_counts_and_beat_them(docs, none):
     assert maxent.score_documents(none, held).count() == 0
 
 
+def test_documents_without_labels_stay_in_the_corpus(spark, docs):
+    for found in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.keep_known_languages(spark, found, "")
+        assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {200, 201, 204}
+
+
 def test_short_texts_and_text_ends_are_learned(spark):
     texts = ["one two three", "two one", "three two one one"] * 30
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
