@@ -5,7 +5,8 @@ templates, so the pieces of one path are alike: an article's paragraphs share
 theirs, and so do the entries of a menu.  Text length and punctuation are summed
 per path, smoothed over the paths of one container, fused into one score, and
 paths under a threshold go.  Parts that their markup names as something else
-than the article, such as menus, adverts or comments, are left out beforehand.
+than the article, such as menus, adverts or comments, are left out beforehand,
+unless they hold so much of the text that they must be wrapped around it.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style template noscript iframe textarea title svg math object select".split())
-_OTHER_PARTS = frozenset("nav footer aside form button dialog menu head fieldset".split())
+_OTHER_PARTS = frozenset("nav footer aside button dialog menu".split())
+_MAY_WRAP = frozenset(["form", "fieldset", "head"])
 _ARTICLE = frozenset(["article", "main"])
 _WITHIN = frozenset("ul ol li dl dt dd table thead tbody tfoot tr td th blockquote section figure figcaption pre details".split())
 # Elements that a start tag of the same set closes, up to the container that may hold them anew.
@@ -47,33 +49,49 @@ _OTHER_NAMES = frozenset(
 _ABOVE_ARTICLE = frozenset(["header", "masthead", "topbar"])
 
 
-def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
+def _other_part(tag: str, attributes: str, in_article: bool) -> float:
+    """How sure an element is no part of the article: 0 if nothing says so, 1 if it is certain.
+
+    Between these, it is left out unless it holds more than this share of the text.
+    A listed name on its own says more than one inside a longer name."""
     if tag in _OTHER_PARTS or (tag == "header" and not in_article):
-        return True
+        return 1
+    sure = 0.5 if tag in _MAY_WRAP else 0
     if not attributes or tag in ("html", "body"):
-        return False
+        return sure
     names: list[str] = []
+    inside: list[str] = []
     for key, *values, alone in _ATTRIBUTE.findall(attributes):
         key, value = (key or alone).lower(), "".join(values).lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true"):
-            return True
+            return 1
         if key == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return 1
         if key in ("class", "id", "role"):
-            names += value.split() if tag in _ARTICLE else re.split(r"[^a-z]+", value)
-    return any(n in _OTHER_NAMES or (n in _ABOVE_ARTICLE and not in_article) for n in names)
+            names += value.split()
+            if tag not in _ARTICLE:
+                inside += re.split(r"[^a-z]+", value)
+    for found, share in ((names, 0.9), (inside, 0.5)):
+        if any(n in _OTHER_NAMES or (n in _ABOVE_ARTICLE and not in_article) for n in found):
+            return share
+    return sure
 
 
 class _Page:
     """Text blocks of a page in order, each with its tag path.
 
-    Paths are numbered; ``group`` names the container whose paths are smoothed together."""
+    Paths are numbered; ``group`` names the container whose paths are smoothed
+    together, and ``in_article`` tells which paths lie in an article element.
+    ``parts`` lists elements that may be no part of the article: the one around
+    each, and the share of the text that makes it a wrapper."""
 
     def __init__(self, html: str):
         self.paths: dict[tuple[int, str], int] = {}
         self.group = [0]
-        self.blocks: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, left out, in an article
+        self.in_article = [False]
+        self.parts = [(0, 0.0)]
+        self.blocks: list[tuple[int, str, int, int]] = []  # path, text, length in links, part
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, path, left out, part
         self.text: list[str] = []
         self.linked, self.in_link = 0, False
         self._read(html)
@@ -93,7 +111,7 @@ class _Page:
                 self._add(" ")
             elif tag == "a":
                 self.in_link = not found[1]
-            elif tag in _INLINE and not (found[3] and _is_other_part(tag, found[3], True)):
+            elif tag in _INLINE and not (found[3] and _other_part(tag, found[3], True)):
                 continue
             elif found[1]:
                 self._close(tag)
@@ -112,7 +130,7 @@ class _Page:
     def _end_block(self) -> None:
         text = " ".join(unescape("".join(self.text)).split())
         if text:
-            self.blocks.append((self.open[-1][1], text, min(self.linked, len(text))))
+            self.blocks.append((self.open[-1][1], text, min(self.linked, len(text)), self.open[-1][3]))
         self.text, self.linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -128,13 +146,18 @@ class _Page:
                 if self.open[i][0] in same:
                     del self.open[i:]
                     break
-        _, parent, left_out, in_article = self.open[-1]
+        _, parent, left_out, part = self.open[-1]
+        in_article = self.in_article[parent]
         path = self.paths.setdefault((parent, tag + attributes), len(self.group))
         if path == len(self.group):
             shared = in_article or tag in _WITHIN or tag not in ("div", "body", *_ARTICLE)
             self.group.append(self.group[parent] if shared else path)
-        self.open.append((tag, path, left_out or _is_other_part(tag, attributes, in_article),
-                          in_article or tag in _ARTICLE))
+            self.in_article.append(in_article or tag in _ARTICLE)
+        sure = _other_part(tag, attributes, in_article)
+        if 0 < sure < 1:
+            self.parts.append((part, sure))
+            part = len(self.parts) - 1
+        self.open.append((tag, path, left_out or sure == 1, part))
 
     def _close(self, tag: str) -> None:
         self._end_block()
@@ -144,6 +167,30 @@ class _Page:
                 break
 
 
+    def article_blocks(self) -> list[tuple[int, str, int]]:
+        """Path, text and length in links of the blocks that lie in no other part.
+
+        Shares are of the text outside links, and of that in article elements if there is any."""
+        held, in_articles = [0] * len(self.parts), [0] * len(self.parts)
+        for path, text, linked, part in self.blocks:
+            held[part] += len(text) - linked
+            in_articles[part] += (len(text) - linked) * self.in_article[path]
+        for i in range(len(self.parts) - 1, 0, -1):
+            held[self.parts[i][0]] += held[i]
+            in_articles[self.parts[i][0]] += in_articles[i]
+        found = []
+        for most in (1.0, 0.5):  # where no text would be left, holding most of it is enough
+            stays = [True]
+            for i, (around, share) in enumerate(self.parts[1:], 1):
+                share = min(share, most)
+                stays.append(stays[around] and held[i] > share * held[0]
+                             and (not in_articles[0] or in_articles[i] > share * in_articles[0]))
+            found = [(path, text, linked) for path, text, linked, part in self.blocks if stays[part]]
+            if any(linked < len(text) for _, text, linked in found):
+                break
+        return found
+
+
 def main_text(html: str | None, threshold: float = 0.3) -> str:
     """The article's text, a line per block; empty if there is none.
 
@@ -152,8 +199,9 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     ``threshold`` times the page's best; a path of links alone goes where the
     page has other text.  Null html counts as empty."""
     page = _Page(html or "")
+    blocks = page.article_blocks()
     length, marks, linked, count = (defaultdict(int) for _ in range(4))
-    for path, text, in_links in page.blocks:
+    for path, text, in_links in blocks:
         length[path] += len(text)
         marks[path] += len(_MARKS.findall(text))
         linked[path] += in_links
@@ -167,7 +215,7 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     least = threshold * max(smooth.values(), default=0)
     plain = any(linked[p] < 0.9 * length[p] for p in own)
     stay = {p for p in own if smooth[p] >= least and not (plain and count[p] > 2 and linked[p] >= 0.9 * length[p])}
-    return "\n".join(text for path, text, _ in page.blocks if path in stay)
+    return "\n".join(text for path, text, _ in blocks if path in stay)
 
 
 def main_texts(html: Column, threshold: float = 0.3) -> Column:

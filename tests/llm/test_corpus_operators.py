@@ -212,6 +212,18 @@ def test_main_text_leaves_other_parts_out():
     assert html.main_text(None) == html.main_text("") == html.main_text("<p") == ""
 
 
+def test_main_text_survives_names_on_its_wrapper():
+    text = "<p>First words, of some length.</p><p>Second words, also long.</p>"
+    want = "First words, of some length.\nSecond words, also long."
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<div id="search-results">', "</div>"),
+                       ('<form action="/">', "</form>"), ('<form><div class="page sidebar">', "</div></form>")):
+        for inner in (text, f"<article>{text}</article>"):
+            page = f'<body>{start}{inner}<div class="ad-slot">Buy, now.</div>{end}<div id=comments>I like it.</div></body>'
+            assert html.main_text(page) == want
+    talk = "<article>Long talk, much longer than the text. And on, and on, and on it goes.</article>"
+    assert html.main_text(f'<article>{text}</article><div class="comments">{talk}</div>') == want
+
+
 def test_archives_round_trip(spark):
     long = "é" * 700
     rows = [(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None), (None, "u6", long)]
