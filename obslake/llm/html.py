@@ -196,8 +196,8 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
 
     Character references are decoded and white space inside a block becomes
     one space.  A path stays if its score, or that of its container, reaches
-    ``threshold`` times the page's best; a path of links alone goes where the
-    page has other text.  Null html counts as empty."""
+    ``threshold`` times the page's best; outside article elements, a path of
+    links alone goes where the page has other text.  Null html counts as empty."""
     page = _Page(html or "")
     blocks = page.article_blocks()
     length, marks, linked, count = (defaultdict(int) for _ in range(4))
@@ -209,12 +209,14 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     own = {p: ((length[p] - linked[p]) / n * (marks[p] / n + 0.5)) ** 0.5 for p, n in count.items()}
     weighed, weight = defaultdict(float), defaultdict(int)
     for p, score in own.items():
-        weighed[page.group[p]] += score * length[p]
-        weight[page.group[p]] += length[p]
-    smooth = {p: max(score, weighed[page.group[p]] / weight[page.group[p]]) for p, score in own.items()}
+        size = length[p] - linked[p] * page.in_article[p]  # an article's lists of links don't lower its score
+        weighed[page.group[p]] += score * size
+        weight[page.group[p]] += size
+    smooth = {p: max(score, weighed[page.group[p]] / max(weight[page.group[p]], 1)) for p, score in own.items()}
     least = threshold * max(smooth.values(), default=0)
     plain = any(linked[p] < 0.9 * length[p] for p in own)
-    stay = {p for p in own if smooth[p] >= least and not (plain and count[p] > 2 and linked[p] >= 0.9 * length[p])}
+    links = {p for p in own if not page.in_article[p] and count[p] > 2 and linked[p] >= 0.9 * length[p]}
+    stay = {p for p in own if smooth[p] >= least and not (plain and p in links)}
     return "\n".join(text for path, text, _ in blocks if path in stay)
 
 

@@ -224,6 +224,13 @@ def test_main_text_survives_names_on_its_wrapper():
     assert html.main_text(f'<article>{text}</article><div class="comments">{talk}</div>') == want
 
 
+def test_main_text_keeps_an_articles_lists_of_links():
+    names = [f"Source {i} with a rather long name" for i in range(20)]
+    links = "<ul>" + "".join(f"<li><a href=x>{n}</a></li>" for n in names) + "</ul>"
+    page = f"<body><div>{links.replace('Source', 'Menu')}</div><article><p>Some words, with a point.</p>{links}</article></body>"
+    assert html.main_text(page) == "\n".join(["Some words, with a point.", *names])
+
+
 def test_archives_round_trip(spark):
     long = "é" * 700
     rows = [(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None), (None, "u6", long)]
