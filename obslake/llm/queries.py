@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import decontaminate, html, language, maxent, mixing, simhash, tokens, topk, warc
+from obslake.llm import align, decontaminate, html, language, maxent, mixing, simhash, tokens, topk, warc
 from obslake.sources.tables import read_table
 
 
@@ -88,3 +88,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings").select(
         F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return topk.top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
+def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' ids of every document line up, and how well their links agree with the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align.align(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                          os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return align.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
