@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import align, decontaminate, html, language, maxent, mixing, simhash, tokens, topk, warc
+from obslake.llm import align, decontaminate, html, language, maxent, mixing, pii, simhash, tokens, topk, warc
 from obslake.sources.tables import read_table
 
 
@@ -98,3 +98,15 @@ def align_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return align.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the patterns find, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = pii.personal_data(docs, pii.train(docs)).withColumn("strict", F.filter("spans", lambda s: s["strict"]))
+    counts = [F.size(F.filter("strict", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
