@@ -115,3 +115,8 @@ def inspect_json(body: Column | str) -> Column:
 def strict_json_ok(body: str) -> bool:
     """Plain-Python form of the JSON rule, for small driver-side checks."""
     return _inspect_one(body)[0]
+
+
+def is_archive_reply(body: str | None) -> bool:
+    """Whether a reply's body is a JSON object with a member ``hourly``."""
+    return _inspect_one(body)[2]

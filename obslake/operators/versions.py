@@ -56,13 +56,18 @@ def fact_change_feed(log: DataFrame, since: str) -> DataFrame:
 
     Applied to the fact of that time, the feed gives today's.  A later fetch
     with equal readings is no change; NaN equals NaN."""
+    return changed_hours(hours_then_and_now(log, since))
+
+
+def changed_hours(hours: DataFrame) -> DataFrame:
+    """The change feed of hours with their row then (``old``) and now (``new``)."""
     old, new = F.col("old"), F.col("new")
     same = old.isNotNull() & new.isNotNull()
     for name in READINGS:
         same = same & old[name].eqNullSafe(new[name])
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     latest = F.coalesce(new, old)
-    return hours_then_and_now(log, since).filter(~same).select(
+    return hours.filter(~same).select(
         *KEY, change.alias("change"), *[latest[name].alias(name) for name in READINGS]
     )
 

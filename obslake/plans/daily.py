@@ -5,10 +5,10 @@
 2. Read the bucket after landing: the existing landing log plus the objects
    just landed under ``<root>/raw``; the newest write of each key wins.
 3. Unpack the RAW objects that cover D and keep their typed rows of day D.
-   A table of the days that each object covers (:mod:`obslake.plans.object_days`)
-   tells when they landed, so only bodies of that span and of new writes are
-   read; a cheap JVM read of the ``time`` array then selects the candidates
-   to judge and parse in full.  The quality gate applies
+   An index of the days that each object covers (:mod:`obslake.plans.document_days`)
+   names them and tells when they landed, so only bodies of that span and of new
+   writes are read; a cheap JVM read of the ``time`` array then selects the
+   candidates to judge and parse in full.  The quality gate applies
    to all typed rows of the objects that cover D, before any fact write.
 4. Replace only D's fact partition (dynamic partition overwrite), merge the
    dimension so that other stations and days keep their rows, register the
@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from obslake.operators.quality import enforce, quality_metrics
 from obslake.operators.series import latest_per_key, observations_with_lineage
 from obslake.operators.summaries import location_dimension
+from obslake.plans.document_days import DOCUMENT_DAYS_DIR, covering_documents, landed_within, update_index
 from obslake.plans.ingest import ingest_period
 from obslake.plans.maintenance import add_partition, create_tables
-from obslake.plans.object_days import OBJECT_DAYS_DIR, hour_texts, landed_with_day
 from obslake.plans.publish import clear_day, dimension_path, fact_path, merge_dimension, write_fact
 from obslake.session import ensure_utc, hadoop_exists
-from obslake.sources.landing import LOG_COLUMNS, current_results, only_raw, scan_landing_root
+from obslake.sources.landing import LOG_COLUMNS, only_raw, scan_landing_root
 
 RESULT_SCHEMA = (
     "day date, requests bigint, landed bigint, failed bigint, fact_rows bigint, "
@@ -47,7 +47,8 @@ def may_cover_day(day: str):
     A lenient JVM read of the ``time`` array only; it keeps every document
     the strict reading could unpack into a row of that day (and possibly a
     few more), so only these go on to the JSON verdict and the full parse."""
-    return F.coalesce(F.exists(hour_texts(F.col("body")), lambda t: t.startswith(day)), F.lit(False))
+    hours = F.from_json("body", "hourly struct<time array<string>>")["hourly"]["time"]
+    return F.coalesce(F.exists(hours, lambda t: t.startswith(day)), F.lit(False))
 
 
 def writes_after_landing(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
@@ -61,10 +62,12 @@ def writes_after_landing(spark: SparkSession, log: DataFrame, root: str) -> Data
 
 
 def rows_of_day(writes: DataFrame, root: str, day: str) -> DataFrame:
-    """Typed rows (with lineage) of the current RAW objects that may carry ``day``."""
-    landed = landed_with_day(writes, f"{root.rstrip('/')}/{OBJECT_DAYS_DIR}", day)
-    return current_results(
-        writes, lambda w: observations_with_lineage(only_raw(w).filter(landed).filter(may_cover_day(day))))
+    """Typed rows (with lineage) of the current RAW objects that carry ``day``."""
+    index = f"{root.rstrip('/')}/{DOCUMENT_DAYS_DIR}"
+    update_index(writes, index)
+    covering = covering_documents(writes.sparkSession, index, day)
+    candidates = only_raw(writes).where(landed_within(covering)).where(may_cover_day(day))
+    return observations_with_lineage(candidates).join(covering, ["landing_id", "landed_at"], "left_semi")
 
 
 def load_day(

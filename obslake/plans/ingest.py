@@ -139,6 +139,12 @@ def fetch_period(locations: DataFrame, responses: DataFrame, start: str, end: st
         F.col("body").alias("reply"),
         F.col("received_at"),
     )
+    return with_documents(outcomes.join(replies, "success_response_id", "left"), locations)
+
+
+def with_documents(replies: DataFrame, locations: DataFrame) -> DataFrame:
+    """Replies (the request, ``attempts, landed, status_code, reply, received_at``)
+    with the key and the document to land, NULL unless ``landed``."""
     master = locations.select(
         "location_id",
         F.col("city").alias("m_city"),
@@ -146,7 +152,7 @@ def fetch_period(locations: DataFrame, responses: DataFrame, start: str, end: st
         F.col("latitude").alias("m_latitude"),
         F.col("longitude").alias("m_longitude"),
     )
-    joined = outcomes.join(replies, "success_response_id", "left").join(master, "location_id")
+    joined = replies.join(master, "location_id")
     document = envelope_document(
         F.col("reply"), F.col("location_id"), F.col("m_city"), F.col("m_state"),
         F.col("m_latitude"), F.col("m_longitude"), F.col("start_date"), F.col("end_date"),
@@ -154,6 +160,8 @@ def fetch_period(locations: DataFrame, responses: DataFrame, start: str, end: st
     )
     return joined.select(
         "location_id",
+        "start_date",
+        "end_date",
         raw_key(F.col("location_id"), F.col("start_date"), F.col("end_date")).alias("object_key"),
         "attempts",
         "landed",

@@ -74,9 +74,12 @@ def compact_files(
 
 
 def create_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> None:
-    """Declare the fact and the dimension over ``root`` where they are absent."""
+    """Declare the fact and the dimension over ``root`` where they are absent.
+
+    A fact that is declared now has the partitions that lie there already."""
     base = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    declared = spark.catalog.tableExists(f"`{database}`.`{FACT_DIR}`")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{FACT_DIR}` ({FACT_DDL}) USING parquet "
         f"PARTITIONED BY (year, month, day) LOCATION '{base}/{FACT_DIR}'"
@@ -85,6 +88,8 @@ def create_tables(spark: SparkSession, root: str, database: str = "weather_lake"
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{DIMENSION_DIR}` ({DIMENSION_DDL}) "
         f"USING parquet LOCATION '{base}/{DIMENSION_DIR}'"
     )
+    if not declared:
+        spark.sql(f"MSCK REPAIR TABLE `{database}`.`{FACT_DIR}`")
 
 
 def register_tables(spark: SparkSession, root: str, database: str = "weather_lake") -> DataFrame:

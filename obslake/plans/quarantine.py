@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from obslake.functions.json_rules import RAGGED
 from obslake.operators.documents import schema_contract
-from obslake.operators.quality import broken_rules, invalid_condition
+from obslake.operators.quality import broken_rules, enforce, invalid_condition, quality_metrics
 from obslake.operators.series import latest_per_key
 from obslake.operators.summaries import location_dimension
 from obslake.operators.versions import touched_days
@@ -68,13 +68,13 @@ def quarantined(broken: DataFrame, rows: DataFrame) -> DataFrame:
 
 def rebuild_with_quarantine(
     spark: SparkSession, log: DataFrame, curated_path: str, quarantine_path: str, quality_path: str,
-    strict: bool = False, checked_at: str | None = None,
+    strict: bool = False, checked_at: str | None = None, gated: bool = False,
 ) -> DataFrame:
     """Publish every valid row of the landing log; returns the quarantine.
 
     The fact, the dimension and the quarantine are replaced whole, and the
     quality report is written last.  With ``strict`` a broken document stops
-    the run before anything is written."""
+    the run before anything is written, with ``gated`` an invalid row does."""
     ensure_utc(spark)
     broken = broken_documents(log)
     if strict:
@@ -83,6 +83,8 @@ def rebuild_with_quarantine(
             raise BrokenDocumentsError(names)
     rows = rows_from_log(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if gated:
+            enforce(quality_metrics(rows).first().asDict())
         fact = latest_per_key(rows.filter(~invalid_condition()))
         write_fact(fact, fact_path(curated_path), replace_all=True)
         write_dimension(location_dimension(fact), dimension_path(curated_path))

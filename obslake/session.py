@@ -61,3 +61,18 @@ def hadoop_remove(spark: SparkSession, uri: str) -> None:
     """Remove a folder that the caller has made itself in this run."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def hadoop_names(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if there is no such folder."""
+    if not hadoop_exists(spark, uri):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(path))
+
+
+def hadoop_mark(spark: SparkSession, uri: str) -> None:
+    """Create an empty file; fails if it exists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()

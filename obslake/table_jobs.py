@@ -75,6 +75,55 @@ def published_reports(
     return standing_reports(PublishedLake(spark, database), f"{root}/evidence", year, month, day)
 
 
+def document_day_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index of the landing zone: which current document covers which day."""
+    from obslake.plans.document_days import document_days, update_index
+
+    path = scratch_dir(spark, "document-days")
+    update_index(Lake(spark, tables_dir).log, path)
+    return document_days(spark, path)
+
+
+def publish_release(
+    spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
+) -> DataFrame:
+    """Release the lake as of ``since``, then as it is now; the rows of both releases' tables."""
+    from pyspark.sql import functions as F
+
+    from obslake.plans import release
+
+    log, root = Lake(spark, tables_dir).log, scratch_dir(spark, "releases")
+    for writes in (log.filter(F.col("landed_at") <= F.to_timestamp(F.lit(since))), log):
+        release.publish_release(spark, writes, root, allow_bad_data=True)
+    history = release.release_history(spark, root)
+    rows = [
+        (number, table, release.read_release(spark, root, table, name).count(), name == history[-1])
+        for number, name in enumerate(history, 1) for table in release.TABLES
+    ]
+    return spark.createDataFrame(rows, "release int, table_name string, row_count bigint, is_current boolean")
+
+
+def restated_months(
+    spark: SparkSession, tables_dir: str, since: str = "2024-12-01T00:00:00Z"
+) -> DataFrame:
+    """Station months that writes after ``since`` have changed, before and after."""
+    from obslake.plans.daily_figures import restate
+
+    return restate(Lake(spark, tables_dir).log, scratch_dir(spark, "daily-figures"), since)
+
+
+def dated_location_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact joined to the stored dated dimension, one row per station hour."""
+    from obslake.operators.dated_dimension import dated_dimension, join_dated
+    from obslake.plans.maintenance import FACT_DDL
+    from obslake.plans.publish import fact_path, write_fact
+
+    lake, root = Lake(spark, tables_dir), scratch_dir(spark, "dated")
+    write_fact(lake.fact, fact_path(root))
+    dated_dimension(lake.rows).write.parquet(f"{root}/dim_location_dated")
+    return join_dated(spark.read.schema(FACT_DDL).parquet(fact_path(root)), spark.read.parquet(f"{root}/dim_location_dated"))
+
+
 def ingest_period(
     spark: SparkSession, tables_dir: str, start: str = "2024-12-18", end: str = "2024-12-18"
 ) -> DataFrame:
@@ -95,6 +144,17 @@ def load_day(spark: SparkSession, tables_dir: str, day: str = "2024-12-18") -> D
     return run(spark, lake.locations, lake.responses, lake.log, root, day, _database_for(root))
 
 
+def catch_up_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work off every queued run, with the source's recorded replies; one row per period."""
+    from obslake.plans.catch_up import catch_up
+    from obslake.plans.fetch import RecordedReplies, no_wait
+    from obslake.sources.tables import table_path
+
+    lake, root = Lake(spark, tables_dir), scratch_dir(spark, "catch-up")
+    replies = RecordedReplies(table_path(tables_dir, "source_responses"))
+    return catch_up(spark, lake.locations, lake.runs, lake.log, replies, root, _database_for(root), wait=no_wait)
+
+
 def stream_source(tables_dir: str, name: str) -> str:
     """A file-stream path for one table of the folder.
 

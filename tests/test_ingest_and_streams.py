@@ -19,7 +19,7 @@ import brute
 import lakedata as L
 from obslake.functions.json_rules import strict_json_ok
 from obslake.plans import daily, ingest
-from obslake.plans.object_days import OBJECT_DAYS_DIR, landed_with_day
+from obslake.plans.document_days import DOCUMENT_DAYS_DIR, covering_documents, document_days
 from obslake.session import scratch_dir
 from obslake.streaming import jobs
 
@@ -313,7 +313,7 @@ def test_day_candidates_keep_every_row_of_the_day(spark, odd_dir, tmp_path, day)
     writes = daily.writes_after_landing(spark, log, root)
     everything = current_results(writes, lambda w: observations_with_lineage(only_raw(w)))
     assert rows(daily.rows_of_day(writes, root, day)) == rows(everything)
-    # A second load finds the table of days and reads the same rows.
+    # A second load finds the index and reads the same rows.
     assert rows(daily.rows_of_day(writes, root, day)) == rows(everything)
 
 
@@ -323,16 +323,14 @@ def test_daily_load_reads_only_bodies_that_landed_with_the_day(spark, tmp_path):
     log, root = str(tmp_path / "log"), str(tmp_path / "lake")
     L.log(spark, pairs[:2]).write.parquet(log)
     assert daily.rows_of_day(spark.read.parquet(log), root, days[0]).count() == 24
-    index = spark.read.parquet(f"{root}/{OBJECT_DAYS_DIR}")
-    assert sorted((r.landing_id, r.day) for r in index.collect()) == [(1, days[0]), (2, days[1])]
+    index = f"{root}/{DOCUMENT_DAYS_DIR}"
+    assert sorted((r.landing_id, str(r.day)) for r in document_days(spark, index).collect()) == [(1, days[0]), (2, days[1])]
     L.log(spark, pairs).where("landing_id = 3").write.mode("append").parquet(log)
     rows = daily.rows_of_day(spark.read.parquet(log), root, days[2])
     assert {r.landing_id for r in rows.collect()} == {3}
-    added = spark.read.parquet(f"{root}/{OBJECT_DAYS_DIR}").collect()
-    assert sorted((r.landing_id, r.day) for r in added) == list(zip([1, 2, 3], days, strict=True))
-    writes = spark.read.parquet(log)
-    span = landed_with_day(writes, f"{root}/{OBJECT_DAYS_DIR}", days[1])
-    assert [r.landing_id for r in writes.where(span).collect()] == [2]
+    added = document_days(spark, index).collect()
+    assert sorted((r.landing_id, str(r.day)) for r in added) == list(zip([1, 2, 3], days, strict=True))
+    assert [r.landing_id for r in covering_documents(spark, index, days[1]).collect()] == [2]
 
 
 def test_live_objects_follow_the_sequencer_not_the_arrival(spark, tmp_path):
