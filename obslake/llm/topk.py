@@ -22,7 +22,8 @@ from obslake.llm.common import column, materialise, nonempty
 SCALE = 1024
 BLOCK = 16_384
 QUERY_BLOCK = 16_384
-_LIMIT = 1 << 28
+_NARROW = 1 << 24
+_LIMIT = 1 << 62
 _STEPS = (0.5, 0.3, 0.18, 0.1, 0.05, 0.0)
 _INDEX = "ids binary, matrix binary, postings binary, dims int"
 _HITS = "query_id long, vec_id long, score long"
@@ -31,12 +32,12 @@ _HITS = "query_id long, vec_id long, score long"
 def _integers(vectors: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows floor(scale * x) as a matrix, and which input rows they are.
 
-    Vectors that are null, empty, hold null or non-finite components, or
-    exceed what 64-bit sums can carry take no part.  Shorter vectors count as
-    zero in the dimensions they lack."""
+    Vectors that are null or hold null or non-finite components take no part, nor
+    do those with a component that no 64-bit integer holds.  Shorter vectors count
+    as zero in the dimensions they lack."""
     rows = [None if v is None or None in v else np.array(v, np.float64) for v in vectors.to_pylist()]
-    ok = [i for i, v in enumerate(rows) if v is not None and len(v) and np.isfinite(v).all()
-          and np.abs(v).max() * scale < _LIMIT]
+    ok = [i for i, v in enumerate(rows) if v is not None and np.isfinite(v).all()
+          and np.abs(v).max(initial=0) < _LIMIT / scale]
     out = np.zeros((len(ok), max((len(rows[i]) for i in ok), default=0)), np.int64)
     for at, i in enumerate(ok):
         out[at, :len(rows[i])] = np.floor(scale * rows[i])
@@ -48,9 +49,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[pa.Record
     for batch in nonempty(batches):
         for at in range(0, batch.num_rows, BLOCK):
             part = batch.slice(at, BLOCK)
-            matrix, rows = _integers(column(part, "vector"), scale)
-            if len(rows):
-                ids = column(part, "id").to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+            every, rows = _integers(column(part, "vector"), scale)
+            all_ids = column(part, "id").to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+            narrow = np.abs(every).max(axis=1, initial=0) < _NARROW
+            for own in (narrow, ~narrow):  # large numbers have blocks of their own
+                if not own.any():
+                    continue
+                matrix, ids = every[own], all_ids[own]
                 order = np.argsort(-matrix, axis=0, kind="stable").T.astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids.tobytes()], pa.binary()), pa.array([matrix.tobytes()], pa.binary()),
@@ -96,6 +101,16 @@ def _search(query: np.ndarray, skip: np.ndarray, matrix: np.ndarray, order: np.n
     return possible, matrix[possible] @ query
 
 
+def _wide_search(query: np.ndarray, skip: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All vectors but ``skip`` with their exact scores, for numbers whose products may exceed 64 bits.
+
+    A score beyond what a 64-bit integer holds becomes the largest or smallest one."""
+    possible = np.setdiff1d(np.arange(len(matrix)), skip)
+    limits = np.iinfo(np.int64)
+    scores = matrix[possible].astype(object) @ query.astype(object) if matrix.shape[1] else np.zeros(len(possible), np.int64)
+    return possible, np.array([min(max(int(s), limits.min + 1), limits.max) for s in scores], np.int64)
+
+
 def _hits(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray,
           k: int) -> Iterator[pa.RecordBatch]:
     for batch in nonempty(batches):
@@ -105,10 +120,14 @@ def _hits(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.
             order = np.frombuffer(row["postings"], np.int32).reshape(row["dims"], len(ids))
             ordered = np.take_along_axis(matrix.T, order, axis=1)
             shared = min(queries.shape[1], row["dims"])
+            largest = int(np.abs(matrix).max(initial=0)) * max(shared, 1)
             out = []
             for query_id, query in zip(query_ids, queries, strict=True):
-                at, scores = _search(query[:shared], np.flatnonzero(ids == query_id), matrix[:, :shared],
-                                     order[:shared], ordered[:shared], k)
+                own = np.flatnonzero(ids == query_id)
+                if largest * int(np.abs(query).max(initial=0)) < 1 << 60:
+                    at, scores = _search(query[:shared], own, matrix[:, :shared], order[:shared], ordered[:shared], k)
+                else:
+                    at, scores = _wide_search(query[:shared], own, matrix[:, :shared])
                 best = np.lexsort((ids[at], -scores))[:k]
                 out.append((np.full(len(best), query_id), ids[at][best], scores[best]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)],
@@ -127,7 +146,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCAL
     Both inputs are (id, vector); a query's own id is no partner.  Scores are
     inner products of floor(scale * x); ties go to the smaller id.  Queries pass
     over the index in blocks of bounded size.  Rows without an id, and vectors
-    that are null, empty or not finite throughout, take no part."""
+    that are null or not finite throughout, take no part; an empty vector scores 0."""
     index = build_index(vectors, scale)
     wanted = build_index(queries, scale)
     found = None
@@ -140,7 +159,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCAL
 
     for row in wanted.select("ids", "matrix", "dims").toLocalIterator():
         ids.append(np.frombuffer(row["ids"], np.int64))
-        rows.append(np.frombuffer(row["matrix"], np.int64).reshape(-1, row["dims"]))
+        rows.append(np.frombuffer(row["matrix"], np.int64).reshape(len(ids[-1]), row["dims"]))
         if sum(map(len, ids)) >= QUERY_BLOCK:
             part = search(ids, rows)
             found, ids, rows = (part if found is None else found.union(part)), [], []
