@@ -125,16 +125,28 @@ def _plan(docs: DataFrame, weights: Sequence[int], share: Fraction, most: int) -
 
 def mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: Fraction = Fraction(3, 2),
         most: int = 2) -> DataFrame:
-    """``docs`` (doc_id, source, text) to (doc_id, size, source_size, target, copies).
+    """``docs`` (doc_id, source, text) to (doc_id, size, source_size, target, copies, part).
 
-    ``copies`` says how often the mix takes the document, ``most`` times at
-    most.  Documents are taken whole: copies times size stays within a thousandth
-    below each source's target, or so near that no document left out would fit.  Null texts have size 0, a null source is
+    ``copies`` says how often the mix takes the document whole, ``most`` times at
+    most.  What a source then still lacks is taken from one document that is larger
+    than that: ``part`` counts these words, 0 for all others.  Copies times size and parts add up to
+    each source's target, but for a word per row that repeats that document's id.  Null texts have size 0, a null source is
     a source of its own, rows that repeat a doc_id are taken alike.  The mix
     holds one weight per source, so a table of sources is all that the driver
     sees."""
     sized, plan = _plan(docs, weights, share, most)
-    return _with_source(sized, plan, _PLAN).select("doc_id", "size", "source_size", "target", _copies().alias("copies"))
+    taken = _with_source(sized, plan, _PLAN).withColumn("copies", _copies())
+    sums = taken.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("n")).collect()
+    target = {source: round(target) for source, _, target, _, _ in plan}
+    lacks = _with_source(taken, [(r["source"], target[r["source"]] - r["n"]) for r in sums], "lack long")
+    spare = lacks.where((F.col("copies") == F.col("whole")) & (F.col("lack") > 0)).groupBy("source", "lack", "h").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows")).where("size > lack")
+    cut = spare.groupBy("source").agg(F.min(F.struct("h", "lack", "rows")).alias("cut")).collect()
+    parts = [(r["source"], r["cut"]["h"], r["cut"]["lack"] // r["cut"]["rows"]) for r in cut]
+    parts += [(source, -1, 0) for source in target.keys() - {r["source"] for r in cut}]
+    in_part = (F.col("h") == F.col("cut_h")) & (F.col("copies") == F.col("whole"))
+    return _with_source(taken, parts, "cut_h long, words long").select(
+        "doc_id", "size", "source_size", "target", "copies", F.when(in_part, F.least("size", "words")).otherwise(0).alias("part"))
 
 
 def take(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: Fraction = Fraction(3, 2),

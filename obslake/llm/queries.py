@@ -74,7 +74,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import random
 import struct
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -99,18 +100,24 @@ def test_mix_reaches_its_targets(docs, none):
     assert all(r["size"] == size[r.doc_id] for r in rows)
     by_target = {}
     for r in rows:
-        by_target.setdefault((r.target, r.source_size), []).append((r.copies, r["size"]))
+        by_target.setdefault((r.target, r.source_size), []).append(r)
     assert len(by_target) == 4
-    for (target, source_size), found in by_target.items():
-        short = target - sum(copies * size for copies, size in found)
-        left_out = [size for copies, size in found if size and copies <= target // source_size]
-        # Nothing is taken in part, so a document that still fits is the only thing that may not be left out.
-        assert -1 <= short and (short <= 1 + 0.001 * target or all(size > short - 1 for size in left_out))
+    for (target, _), found in by_target.items():
+        assert abs(target - sum(r.copies * r["size"] + r.part for r in found)) <= 1
+        assert all(r.copies * r["size"] + r.part <= 2 * r["size"] for r in found) and sum(r.part > 0 for r in found) <= 1
     taken = Counter(r.doc_id for r in mixing.take(docs).collect())
     assert taken == Counter({r.doc_id: r.copies for r in rows if r.copies})
     assert mixing.mix(none).count() == mixing.take(none).count() == 0
 
 
+def test_large_document_is_taken_in_part(spark):
+    rows = [(i, "word " * (1000 if i == 0 else 10), "s") for i in range(11)] + [(20, "word " * 700, None), (20, "word " * 700, None)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=Fraction(5, 4)).collect()
+    for size in (1100, 1400):
+        source = [r for r in found if r.source_size == size]
+        assert abs(source[0].target - sum(r.copies * r["size"] + r.part for r in source)) <= 2
+
+
 def test_budgets_share_out_what_full_sources_leave():
     found = mixing.budgets({"a": 10, "b": 1000, None: 500})
     assert float(found["a"]) == 20 and math.isclose(float(sum(found.values())), 1.5 * 1510)
@@ -258,6 +265,19 @@ def test_top_k_equals_brute_force(spark):
     assert not got and topk.top_k(table.limit(0), table).count() == 0
 
 
+def test_large_and_empty_vectors_take_part(spark):
+    vectors = {0: [1.0, -2.0], 1: [3e8, 1.0], 2: [-4e12, 0.5], 3: [], 4: [1e300, 0.0], 5: [2e6, 2e6], 100: [5e7, 1e3]}
+    table = spark.createDataFrame(list(vectors.items()), "id long, vector array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items() if i != 4}
+    got = {}
+    for r in topk.top_k(table, table.where("id in (0, 3, 100)"), 10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    most = 2 ** 63 - 1
+    for q in (0, 3, 100):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v, strict=False)) for i, v in whole.items() if i != q}
+        assert got[q] == sorted(((i, min(max(s, -most), most)) for i, s in scores.items()), key=lambda x: (-x[1], x[0]))
+
+
 def test_transcripts_are_cut_into_turns(spark):
     parts = [("user", "User: how are you?"), ("assistant", "Assistant: well\nthank you")] * 3
     table = spark.createDataFrame([(parts,)] * 4, "parts array<struct<role:string,text:string>>")
