@@ -27,7 +27,7 @@ from obslake.llm.common import column, materialise
 
 LETTERS = "A-Za-z\u00C0-\u00FF"
 _RUN = re.compile(f"[{LETTERS}]+")
-_HELD_WORDS = 1_000_000
+_HELD_WORDS = 400_000
 _PART_WORDS = 300  # a batch of 10,000 pairs of parts stays below 100 MB
 _TASK_BLOCKS = 500
 # Letters by class, so that common ones fall into different classes.
@@ -118,7 +118,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_words(counted: DataFrame) -> DataFrame:
     """Each word of ``counted`` (word, n; words are unique) with every near one: (word, near, near_n)."""
-    blocked = materialise(counted.withColumn("block", _block()), "words")
+    blocked = counted.withColumn("block", _block())
     parts = F.ceil(F.count("*") / _PART_WORDS)
     sizes = blocked.groupBy("block").agg(parts.alias("parts"))
     blocks = (blocked.join(sizes, "block").groupBy("block", F.pmod(F.xxhash64("word"), "parts").alias("part"))
@@ -141,6 +141,7 @@ def variants(counted: DataFrame) -> DataFrame:
     least twice as frequent as the word itself, else null; ``form_n`` is how often it
     occurs and ``n_near`` how many near words there are.  ``root`` is where the forms
     lead to in the end.  No words give no rows."""
+    counted = materialise(counted, "word-counts")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
     nearest = near_words(counted).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     joined = counted.join(nearest, "word", "left")
