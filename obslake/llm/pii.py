@@ -257,7 +257,9 @@ def train(docs: DataFrame, sample: int = 3000) -> Model:
     invented examples stand alone.  One task trains, so a lost executor only
     repeats it, and numpy keeps to the task's cores."""
     piece = F.substring("text", F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 2000, F.lit(1))).cast("int") + 1, F.lit(2000))
-    picked = docs.where(F.length("text") > 0).select(F.xxhash64("doc_id").alias("by"), piece.alias("text"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    few = place < int(min(1.0, 4 * sample / max(docs.count(), 1)) * (1 << 32))  # so that the sort is small at any size
+    picked = docs.where(few & (F.length("text") > 0)).select(F.xxhash64("doc_id").alias("by"), piece.alias("text"))
     texts = picked.orderBy("by", "text").limit(sample).agg(F.sort_array(F.collect_list("text")).alias("texts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
