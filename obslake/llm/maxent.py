@@ -6,9 +6,11 @@ one, the last two together, and those two and three back on their own.  The most
 frequent words fill classes of equal size.  All others belong to a class by their
 shape, within which they follow their counts in the corpus.
 
-Word counts cover all training text.  Weights are trained by gradient steps that
-run on every partition at once and are then averaged, over every word and every
-end of the training texts.
+All of it is learned from every word and every end of the training texts.  Weights
+start at what each feature says on its own, by how often it comes before a class or
+word.  Gradient steps then fit them to each other; they run on every partition at
+once and are averaged.  The more distinct words a corpus has, the more rows the
+features are hashed to, up to what every task can hold.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import secrets
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,16 @@ from obslake.llm.common import column, materialise, nonempty, ranges, words
 END = b""  # no word is empty, so this stands for the end of a text
 _SIDE = 32  # word classes, words in each, and shape classes
 _CLASSES = 2 * _SIDE
-_ROWS = 1 << 13
+_MOST_ROWS = 1 << 16
+_WORDS_A_ROW = 8
+_PRIOR = 30.0
+_SHARE = 0.45
 _TABLE_WORDS = 1 << 18
 _TABLE_LENGTH = 64
-_CHUNK = 4096
-_BATCH = 1024
-_HELD = 64 * _BATCH
+_CHUNK = 2048
+_BATCH = 8192
+_ALONE = 64
+_HELD = 8 * _BATCH
 _FLUSH = 400_000
 _SUMMERS = 8
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -83,16 +90,21 @@ class Vocabulary:
         return np.where(frequent, ids % _SIDE, _SIDE + self.shapes[ids]), np.where(frequent, ids // _SIDE, -1)
 
 
-def features(ids: np.ndarray) -> np.ndarray:
-    """Hashed features of the words before each position, four columns."""
+def table_rows(distinct: int) -> int:
+    """Rows of the feature table for a corpus of ``distinct`` words, a power of two."""
+    return min(max(1 << (distinct // _WORDS_A_ROW).bit_length(), 1 << 10), _MOST_ROWS)
+
+
+def features(ids: np.ndarray, size: int) -> np.ndarray:
+    """Features of the words before each position, four columns, hashed to ``size`` rows."""
     before = np.concatenate([np.full(3, 0xFFFFFF), ids[:-1]]).astype(np.uint32)
     one, two, three = before[2:], before[1:-1], before[:-2]
     codes = np.stack([one, two, three, one * np.uint32(0x01000193) ^ two], axis=1)
-    return ((codes + np.arange(1, 5, dtype=np.uint32)) * _MIX >> np.uint32(19)).astype(np.int64)
+    return ((codes + np.arange(1, 5, dtype=np.uint32)) * _MIX >> np.uint32(33 - size.bit_length())).astype(np.int64)
 
 
-def _inner(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return (rows * 31 + classes[:, None] * 257) % _ROWS
+def _inner(rows: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
+    return (rows * 31 + classes[:, None] * 257) % size
 
 
 def _highest(scores: np.ndarray) -> np.ndarray:
@@ -129,6 +141,13 @@ def _gathered(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.nda
     return scores
 
 
+def _lift(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each column is in a row than in all rows, as a damped logarithm."""
+    usual = (counts.sum(axis=0) + 1e-3) / (counts.sum() + 1e-3 * counts.shape[1])
+    found = (counts + _PRIOR * usual) / (counts.sum(axis=1, keepdims=True) + _PRIOR)
+    return (_SHARE * np.log(found / usual)).astype(np.float32)
+
+
 @dataclass
 class Weights:
     outer: np.ndarray
@@ -137,8 +156,10 @@ class Weights:
     inner_bias: np.ndarray
 
     @classmethod
-    def start(cls, words_: Vocabulary) -> Weights:
-        """No feature has a weight yet; the biases give the words their frequencies."""
+    def start(cls, words_: Vocabulary, outer: np.ndarray, inner: np.ndarray) -> Weights:
+        """Weights by how often each feature row comes before a class, and before a place in it.
+
+        The biases give the words their frequencies; a row's weights are what it adds to them."""
         n = min(_SIDE * _SIDE, len(words_.ids))
         counts = np.zeros(_SIDE * _SIDE)
         counts[:n] = words_.counts[:n]
@@ -146,7 +167,7 @@ class Weights:
         by_class = np.concatenate([grid.sum(axis=1), words_.shape_total + 0.1 * (words_.shape_distinct + 1)])
         with np.errstate(divide="ignore"):
             outer_bias, inner_bias = (np.maximum(np.log(x), -60).astype(np.float32) for x in (by_class, grid))
-        return cls(np.zeros((_ROWS, _CLASSES), np.float32), np.zeros((_ROWS, _SIDE), np.float32), outer_bias, inner_bias)
+        return cls(_lift(outer), _lift(inner), outer_bias, inner_bias)
 
     def of_class(self, rows: np.ndarray) -> np.ndarray:
         """Scores of all classes, before the softmax."""
@@ -154,41 +175,51 @@ class Weights:
 
     def within(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Scores of the words in each example's class, before the softmax."""
-        return _gathered(self.inner, _inner(rows, classes), self.inner_bias[classes])
+        return _gathered(self.inner, _inner(rows, classes, len(self.inner)), self.inner_bias[classes])
 
-    def score(self, ids: np.ndarray, classes: np.ndarray, places: np.ndarray) -> float:
-        """Natural logarithm of the probability of all classes, and of words that the softmax decides."""
-        rows, total = features(ids), 0.0
-        for at in range(0, len(ids), _CHUNK):
+    def score(self, rows: np.ndarray, classes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Per word, the natural logarithm of the probability of its class and, where the softmax decides, its place."""
+        found = np.empty(len(rows))
+        for at in range(0, len(rows), _CHUNK):
             part = slice(at, at + _CHUNK)
-            picked = _log_softmax(self.of_class(rows[part]))[np.arange(len(classes[part])), classes[part]]
-            total += float(picked.sum(dtype=np.float64))
+            picked = _log_softmax(self.of_class(rows[part]))[np.arange(len(classes[part])), classes[part]].astype(np.float64)
             known = np.flatnonzero(places[part] >= 0)
             if len(known):
-                found = _log_softmax(self.within(rows[part][known], classes[part][known]))
-                total += float(found[np.arange(len(known)), places[part][known]].sum(dtype=np.float64))
-        return total
+                inside = _log_softmax(self.within(rows[part][known], classes[part][known]))
+                picked[known] += inside[np.arange(len(known)), places[part][known]]
+            found[part] = picked
+        return found
 
 
-def _step(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, slope: np.ndarray, rate: float) -> None:
-    """One adaptive gradient step; ``seen`` gathers each row's squared slopes."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    ordered = rows[order]
+def _row_sums(rows: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows that the examples use, how often, and the sum of the slopes of each one's examples."""
+    flat = rows.ravel()
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    ordered = flat[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    touched, times = ordered[starts], np.diff(starts, append=len(rows))
-    sums = slope.take(order[starts], axis=0)
-    again = np.flatnonzero(times > 1)
-    if len(again):  # rows used once need no summing, which is most of them
-        several = ranges(starts[again], times[again])
-        member = np.zeros((len(again), len(several)), np.float32)
-        member[np.repeat(np.arange(len(again)), times[again]), np.arange(len(several))] = 1
-        sums[again] = member @ slope.take(order[several], axis=0)
-    squares = seen.take(touched, axis=0)
-    squares += sums * sums
-    _put(seen, touched, squares)
-    squares += 1
-    sums *= rate
-    sums /= np.sqrt(squares, out=squares)
+    times = np.diff(starts, append=len(flat))
+    by_use = np.argsort(-times, kind="stable")
+    starts, times, example = starts[by_use], times[by_use], order // rows.shape[1]
+    sums = slope.take(example[starts], axis=0)
+    for k in range(1, min(_ALONE, int(times[0]))):  # most rows are used a few times: add those one by one
+        several = np.searchsorted(-times, -k)
+        sums[:several] += slope.take(example[starts[:several] + k], axis=0)
+    often = np.searchsorted(-times, -_ALONE)
+    if often:
+        rest = times[:often] - _ALONE
+        member = np.bincount(np.repeat(np.arange(often) * len(slope), rest) + example[ranges(starts[:often] + _ALONE, rest)],
+                             minlength=often * len(slope))
+        sums[:often] += member.reshape(often, -1).astype(np.float32) @ slope
+    return ordered[starts], times, sums
+
+
+def _step(weights: np.ndarray, seen: np.ndarray, uses: np.ndarray, rows: np.ndarray, slope: np.ndarray,
+          rate: float) -> None:
+    """One gradient step, shorter for rows that have moved much; ``seen`` gathers their squared slopes."""
+    touched, times, sums = _row_sums(rows, slope)
+    uses[touched] += times
+    seen[touched] += np.einsum("ij,ij->i", sums, sums)
+    sums *= (rate / np.sqrt(1 + seen[touched]))[:, None]
     _put(weights, touched, np.subtract(weights.take(touched, axis=0), sums, out=sums))
 
 
@@ -198,44 +229,51 @@ def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table.view(item)[rows, 0] = values.view(item)[:, 0]
 
 
-def examples(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[np.ndarray]:
+def examples(batches: Iterator[pa.RecordBatch], known: Vocabulary, size: int) -> Iterator[np.ndarray]:
     """Four features, class and place of every word and text end, in steps of up to ``_BATCH`` rows."""
-    held, size = [], 0
+    held, waiting = [], 0
     for batch in nonempty(batches):
         for text in column(batch, "text"):
             ids, _ = known.encode(text.as_py())
-            held.append(np.column_stack([features(ids), *known.classes(ids)]))
-            size += len(ids)
-            if size >= _HELD:
-                joined, full = np.concatenate(held), size - size % _BATCH
+            held.append(np.column_stack([features(ids, size), *known.classes(ids)]))
+            waiting += len(ids)
+            if waiting >= _HELD:
+                joined, full = np.concatenate(held), waiting - waiting % _BATCH
                 yield from np.split(joined[:full], full // _BATCH)
-                held, size = [joined[full:].copy()], size - full
-    if size:
+                held, waiting = [joined[full:].copy()], waiting - full
+    if waiting:
         joined = np.concatenate(held)
-        yield from (joined[at:at + _BATCH] for at in range(0, size, _BATCH))
+        yield from (joined[at:at + _BATCH] for at in range(0, waiting, _BATCH))
+
+
+def _tally_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, size: int) -> Iterator[pa.RecordBatch]:
+    """How often each feature row comes before each class, and each row within a class before each place."""
+    outer, inner = np.zeros(size * _CLASSES, np.int64), np.zeros(size * _SIDE, np.int64)
+    parts = examples(batches, known, size)
+    while held := list(islice(parts, _HELD // _BATCH)):
+        part = np.concatenate(held)
+        inside = part[part[:, 5] >= 0]
+        outer += np.bincount((part[:, :4] * _CLASSES + part[:, 4:5]).ravel(), minlength=len(outer))
+        inner += np.bincount((_inner(inside[:, :4], inside[:, 4], size) * _SIDE + inside[:, 5:]).ravel(), minlength=len(inner))
+    yield _vector(np.concatenate([outer, inner]))
 
 
 def _train_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, start: Weights,
                 rate: float) -> Iterator[pa.RecordBatch]:
     """Gradient steps over one partition; gives its change of the weights, times how often each row was used."""
     now = Weights(start.outer.copy(), start.inner.copy(), start.outer_bias, start.inner_bias)
-    seen = [np.zeros_like(now.outer), np.zeros_like(now.inner)]
-    uses = [np.zeros(_ROWS, np.float32), np.zeros(_ROWS, np.float32)]
-    for part in examples(batches, known):
+    size = len(now.outer)
+    seen, uses = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
+    for part in examples(batches, known, size):
         rows, classes = part[:, :4], part[:, 4]
         slope = _softmax(now.of_class(rows))
         slope[np.arange(len(part)), classes] -= 1
-        for r in rows.T:
-            _step(now.outer, seen[0], r, slope, rate)
-        uses[0] += np.bincount(rows.ravel(), minlength=_ROWS)
+        _step(now.outer, seen[0], uses[0], rows, slope, rate)
         inside = part[part[:, 5] >= 0]
         if len(inside):
             slope = _softmax(now.within(inside[:, :4], inside[:, 4]))
             slope[np.arange(len(inside)), inside[:, 5]] -= 1
-            rows = _inner(inside[:, :4], inside[:, 4])
-            for r in rows.T:
-                _step(now.inner, seen[1], r, slope, rate)
-            uses[1] += np.bincount(rows.ravel(), minlength=_ROWS)
+            _step(now.inner, seen[1], uses[1], _inner(inside[:, :4], inside[:, 4], size), slope, rate)
     parts = [(now.outer - start.outer) * uses[0][:, None], (now.inner - start.inner) * uses[1][:, None], *uses]
     yield _vector(np.concatenate([p.ravel() for p in parts]))
 
@@ -306,21 +344,33 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       shape_total, shape_distinct)
 
 
-def train(texts: DataFrame, known: Vocabulary, rounds: int = 3, rate: float = 0.3) -> Weights:
-    """Fit the weights to ``texts`` (text binary): ``rounds`` times, every partition trains and the results are averaged."""
+def _summed(vectors: DataFrame) -> np.ndarray | None:
+    """Sum of the partitions' vectors, added up by a few tasks first."""
+    total = None
+    for row in vectors.repartition(_SUMMERS).mapInArrow(_add_up, "vector binary").toLocalIterator():
+        part = np.frombuffer(row["vector"], np.float32)
+        total = part if total is None else total + part
+    return total
+
+
+def train(texts: DataFrame, known: Vocabulary, rounds: int = 1, rate: float = 0.3) -> Weights:
+    """Fit the weights to ``texts`` (text binary).
+
+    They start from counts; then, ``rounds`` times, every partition trains on all of its
+    words and the results are averaged."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(known)
-    now = Weights.start(known)
+    size = table_rows(known.distinct)
+    counts = _summed(texts.mapInArrow(lambda b: _tally_here(b, shared.value, size), "vector binary"))
+    if counts is None:
+        counts = np.zeros(size * (_CLASSES + _SIDE), np.float32)
+    now = Weights.start(known, counts[:size * _CLASSES].reshape(size, -1), counts[size * _CLASSES:].reshape(size, -1))
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(now)
-        changes = texts.mapInArrow(lambda b, start=start: _train_here(b, shared.value, start.value, rate), "vector binary")
-        total = None
-        for row in changes.repartition(_SUMMERS).mapInArrow(_add_up, "vector binary").toLocalIterator():
-            part = np.frombuffer(row["vector"], np.float32)
-            total = part if total is None else total + part
+        total = _summed(texts.mapInArrow(lambda b, start=start: _train_here(b, shared.value, start.value, rate), "vector binary"))
         if total is None:
             break
-        outer, inner, outer_uses, inner_uses = np.split(total, np.cumsum([now.outer.size, now.inner.size, _ROWS]))
+        outer, inner, outer_uses, inner_uses = np.split(total, np.cumsum([now.outer.size, now.inner.size, size]))
         now = Weights(now.outer + outer.reshape(now.outer.shape) / np.maximum(outer_uses, 1)[:, None],
                       now.inner + inner.reshape(now.inner.shape) / np.maximum(inner_uses, 1)[:, None],
                       now.outer_bias, now.inner_bias)
@@ -331,7 +381,7 @@ _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long
            "rare array<binary>")
 
 
-def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, rounds: int = 1) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text) that are not ``held_out`` and score all of them.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -355,18 +405,26 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3) -> DataF
         divisor = np.log10(table.shape_total + 0.1 * (table.shape_distinct + 1))
         row = secrets.randbits(62)
         for batch in nonempty(batches):
-            out = []
-            for doc_id, held, text in zip(column(batch, "doc_id").to_pylist(), column(batch, "held_out").to_pylist(),
-                                          column(batch, "text"), strict=True):
-                ids, rare = table.encode(text.as_py())
+            out, held, waiting = [], [], 0
+            documents = zip(column(batch, "doc_id").to_pylist(), column(batch, "held_out").to_pylist(), column(batch, "text"),
+                            strict=True)
+            for left, (doc_id, held_out_, text) in zip(range(batch.num_rows - 1, -1, -1), documents, strict=True):
+                held.append((doc_id, held_out_, *table.encode(text.as_py())))
+                waiting += len(held[-1][2])
+                if left and waiting < _HELD:
+                    continue
+                ids = np.concatenate([h[2] for h in held])
+                starts = np.cumsum([0] + [len(h[2]) for h in held[:-1]])
                 classes, places = table.classes(ids)
-                by_count = places < 0
                 sum_logs = logs[ids]
-                value = model.score(ids, classes, places) / np.log(10)
-                value += sum_logs[by_count].sum() - divisor[classes[by_count] - _SIDE].sum()
-                row += 1
-                out.append((row, doc_id, held, len(ids), len(ids) - len(rare), float(sum_logs.sum() - base * len(ids)),
-                            float(value), rare))
+                found = model.score(np.concatenate([features(h[2], len(model.outer)) for h in held]), classes, places) / np.log(10)
+                by_count = places < 0
+                found[by_count] += sum_logs[by_count] - divisor[classes[by_count] - _SIDE]
+                for (doc, out_, own, rare), by_counts, by_model in zip(
+                        held, np.add.reduceat(sum_logs, starts).tolist(), np.add.reduceat(found, starts).tolist(), strict=True):
+                    row += 1
+                    out.append((row, doc, out_, len(own), len(own) - len(rare), by_counts - base * len(own), by_model, rare))
+                held, waiting = [], 0
             names = [c.split()[0] for c in _SCORED.split(", ")]
             kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
                      pa.list_(pa.binary())]

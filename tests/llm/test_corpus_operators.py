@@ -193,12 +193,42 @@ def test_short_texts_and_text_ends_are_learned(spark):
     binary = table.select(F.col("text").cast("binary"))
     known = maxent.vocabulary(maxent.count_words(binary))
     batch = binary.toArrow().to_batches()
-    classes = np.concatenate([part[:, 4:] for part in maxent.examples(iter(batch), known)])
+    classes = np.concatenate([part[:, 4:] for part in maxent.examples(iter(batch), known, 1024)])
     ends = np.column_stack(known.classes(np.array([known.ids[maxent.END]])))
     assert len(classes) == sum(len(t.split()) + 1 for t in texts)
     assert (classes == ends).all(axis=1).sum() == len(texts)
 
 
+def test_model_scores_are_log_softmax_of_summed_weights():
+    rng = np.random.default_rng(3)
+    size, n = 1 << 10, 5000
+    outer, inner = rng.normal(size=(size, 64)).astype(np.float32), rng.normal(size=(size, 32)).astype(np.float32)
+    model = maxent.Weights(outer, inner, rng.normal(size=64).astype(np.float32), rng.normal(size=(64, 32)).astype(np.float32))
+    rows, classes = maxent.features(rng.integers(0, 900, n), size), rng.integers(0, 64, n)
+    places = np.where(classes < 32, rng.integers(0, 32, n), -1)
+    got = model.score(rows, classes, places)
+    for i in [*range(20), 2047, 2048, n - 1]:
+        by_class = outer[rows[i]].sum(axis=0, dtype=float) + model.outer_bias
+        want = by_class[classes[i]] - np.log(np.exp(by_class).sum())
+        if places[i] >= 0:
+            own = (rows[i] * 31 + classes[i] * 257) % size
+            within = inner[own].sum(axis=0, dtype=float) + model.inner_bias[classes[i]]
+            want += within[places[i]] - np.log(np.exp(within).sum())
+        assert math.isclose(got[i], want, abs_tol=1e-4)
+
+
+def test_slopes_are_summed_per_feature_row():
+    rng = np.random.default_rng(4)
+    for high in (3, 50, 1000):
+        rows, slope = rng.integers(0, high, (700, 4)), rng.normal(size=(700, 8)).astype(np.float32)
+        want = np.zeros((high, 8))
+        np.add.at(want, rows.ravel(), np.repeat(slope, 4, axis=0))
+        found, times, sums = maxent._row_sums(rows, slope)
+        assert sorted(found) == sorted(set(rows.ravel().tolist()))
+        assert (times == np.bincount(rows.ravel(), minlength=high)[found]).all()
+        assert np.allclose(sums, want[found], atol=1e-3)
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item)], "item_id long, text string")
