@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import secrets
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -42,7 +42,7 @@ _BATCH = 8192
 _ALONE = 64
 _HELD = 8 * _BATCH
 _FLUSH = 400_000
-_SUMMERS = 8
+_PIECES = 16
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _ENDINGS = b".,;:!?*#$%&|)'\""
 
@@ -143,9 +143,13 @@ def _gathered(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.nda
 
 def _lift(counts: np.ndarray) -> np.ndarray:
     """How much likelier each column is in a row than in all rows, as a damped logarithm."""
-    usual = (counts.sum(axis=0) + 1e-3) / (counts.sum() + 1e-3 * counts.shape[1])
-    found = (counts + _PRIOR * usual) / (counts.sum(axis=1, keepdims=True) + _PRIOR)
-    return (_SHARE * np.log(found / usual)).astype(np.float32)
+    usual = counts.sum(axis=0, dtype=np.float64) + 1e-3
+    usual = (usual / usual.sum()).astype(np.float32)
+    lift = counts + np.float32(_PRIOR) * usual
+    lift /= (counts.sum(axis=1, keepdims=True) + np.float32(_PRIOR)) * usual
+    np.log(lift, out=lift)
+    lift *= np.float32(_SHARE)
+    return lift
 
 
 @dataclass
@@ -255,7 +259,7 @@ def _tally_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, size: int)
         inside = part[part[:, 5] >= 0]
         outer += np.bincount((part[:, :4] * _CLASSES + part[:, 4:5]).ravel(), minlength=len(outer))
         inner += np.bincount((_inner(inside[:, :4], inside[:, 4], size) * _SIDE + inside[:, 5:]).ravel(), minlength=len(inner))
-    yield _vector(np.concatenate([outer, inner]))
+    yield from _pieces(np.concatenate([outer, inner]))
 
 
 def _train_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, start: Weights,
@@ -275,21 +279,28 @@ def _train_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, start: Wei
             slope[np.arange(len(inside)), inside[:, 5]] -= 1
             _step(now.inner, seen[1], uses[1], _inner(inside[:, :4], inside[:, 4], size), slope, rate)
     parts = [(now.outer - start.outer) * uses[0][:, None], (now.inner - start.inner) * uses[1][:, None], *uses]
-    yield _vector(np.concatenate([p.ravel() for p in parts]))
+    yield from _pieces(np.concatenate([p.ravel() for p in parts]))
 
 
-def _vector(values: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([values.astype(np.float32).tobytes()], pa.binary())], names=["vector"])
+def _pieces(values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a partition's vector, so that each piece can be summed over all partitions by a task of its own."""
+    for i, piece in enumerate(np.array_split(values, _PIECES)):
+        yield _piece(i, piece)
+
+
+def _piece(number: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([values.astype(np.float32).tobytes()], pa.binary())],
+                                      names=["piece", "vector"])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
+    totals: dict[int, np.ndarray] = {}
     for batch in nonempty(batches):
-        for data in batch.column(0):
+        for number, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             values = np.frombuffer(data.as_py(), np.float32)
-            total = values.astype(np.float64) if total is None else total + values
-    if total is not None:
-        yield _vector(total)
+            totals[number] = totals[number] + values if number in totals else values.astype(np.float64)
+    for number, total in totals.items():
+        yield _piece(number, total)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -344,13 +355,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       shape_total, shape_distinct)
 
 
-def _summed(vectors: DataFrame) -> np.ndarray | None:
-    """Sum of the partitions' vectors, added up by a few tasks first."""
-    total = None
-    for row in vectors.repartition(_SUMMERS).mapInArrow(_add_up, "vector binary").toLocalIterator():
-        part = np.frombuffer(row["vector"], np.float32)
-        total = part if total is None else total + part
-    return total
+def _summed(texts: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> np.ndarray | None:
+    """Sum of the vectors that ``learn`` gives for each partition; only the sum reaches the driver."""
+    kind = "piece int, vector binary"
+    pieces = texts.mapInArrow(learn, kind).repartition(_PIECES, "piece").mapInArrow(_add_up, kind).collect()
+    return np.concatenate([np.frombuffer(p["vector"], np.float32) for p in sorted(pieces)]) if pieces else None
 
 
 def train(texts: DataFrame, known: Vocabulary, rounds: int = 1, rate: float = 0.3) -> Weights:
@@ -361,19 +370,19 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = 1, rate: float = 0.
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(known)
     size = table_rows(known.distinct)
-    counts = _summed(texts.mapInArrow(lambda b: _tally_here(b, shared.value, size), "vector binary"))
+    counts = _summed(texts, lambda b: _tally_here(b, shared.value, size))
     if counts is None:
         counts = np.zeros(size * (_CLASSES + _SIDE), np.float32)
     now = Weights.start(known, counts[:size * _CLASSES].reshape(size, -1), counts[size * _CLASSES:].reshape(size, -1))
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(now)
-        total = _summed(texts.mapInArrow(lambda b, start=start: _train_here(b, shared.value, start.value, rate), "vector binary"))
+        total = _summed(texts, lambda b, start=start: _train_here(b, shared.value, start.value, rate))
         if total is None:
             break
-        outer, inner, outer_uses, inner_uses = np.split(total, np.cumsum([now.outer.size, now.inner.size, size]))
-        now = Weights(now.outer + outer.reshape(now.outer.shape) / np.maximum(outer_uses, 1)[:, None],
-                      now.inner + inner.reshape(now.inner.shape) / np.maximum(inner_uses, 1)[:, None],
-                      now.outer_bias, now.inner_bias)
+        *changes, outer_uses, inner_uses = np.split(total, np.cumsum([now.outer.size, now.inner.size, size]))
+        for weights, change, uses in zip((now.outer, now.inner), changes, (outer_uses, inner_uses), strict=True):
+            weights += change.reshape(weights.shape) / np.maximum(uses, 1)[:, None]
+        start.destroy()
     return now
 
 
