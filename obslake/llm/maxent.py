@@ -31,7 +31,7 @@ from obslake.llm.common import column, materialise, nonempty, ranges, words
 END = b""  # no word is empty, so this stands for the end of a text
 _SIDE = 32  # word classes, words in each, and shape classes
 _CLASSES = 2 * _SIDE
-_MOST_ROWS = 1 << 16
+_MOST_ROWS = 1 << 15
 _WORDS_A_ROW = 8
 _PRIOR = 30.0
 _SHARE = 0.45
@@ -43,6 +43,7 @@ _ALONE = 64
 _HELD = 8 * _BATCH
 _FLUSH = 400_000
 _PIECES = 16
+_WORDS_A_TASK = 1 << 22
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _ENDINGS = b".,;:!?*#$%&|)'\""
 
@@ -366,8 +367,10 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = 1, rate: float = 0.
     """Fit the weights to ``texts`` (text binary).
 
     They start from counts; then, ``rounds`` times, every partition trains on all of its
-    words and the results are averaged."""
+    words and the results are averaged.  Small partitions are joined first, as each task
+    sends weights as large as the table."""
     spark = texts.sparkSession
+    texts = texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, known.total // _WORDS_A_TASK))
     shared = spark.sparkContext.broadcast(known)
     size = table_rows(known.distinct)
     counts = _summed(texts, lambda b: _tally_here(b, shared.value, size))
