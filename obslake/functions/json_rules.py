@@ -112,6 +112,55 @@ def inspect_json(body: Column | str) -> Column:
     return _inspect_batch(F.col(body) if isinstance(body, str) else body)
 
 
+_TYPE_NAMES = {tuple: "object", list: "array", str: "string", bool: "boolean", type(None): "null",
+               int: "integer", float: "decimal"}
+
+
+def _value_types(body):
+    """Distinct (path, type) pairs of all values in a body; None if it is no sound JSON."""
+    try:
+        # Objects become tuples of pairs, so that a repeated member keeps all its values.
+        whole = json.loads(body, object_pairs_hook=tuple)
+    except (TypeError, ValueError, RecursionError):
+        return None
+    found = set()
+    waiting = [("$", [whole])]
+    while waiting:
+        path, values = waiting.pop()
+        kinds = set(map(type, values))
+        found.update((path, _TYPE_NAMES[kind]) for kind in kinds)
+        if list in kinds:
+            elements = [e for v in values if type(v) is list for e in v]
+            if elements:
+                waiting.append((f"{path}[]", elements))
+        if tuple in kinds:
+            members = {}
+            for name, value in (pair for v in values if type(v) is tuple for pair in v):
+                members.setdefault(name, []).append(value)
+            waiting += [(f"{path}.{name}", held) for name, held in members.items()]
+    return [(p.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), t) for p, t in found]
+
+
+VALUE_TYPES = T.ArrayType(
+    T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())])
+)
+
+
+@F.pandas_udf(VALUE_TYPES)
+def _value_types_batch(bodies: pd.Series) -> pd.Series:
+    return pd.Series([_value_types(b) for b in bodies], dtype=object)
+
+
+def value_types(body: Column | str) -> Column:
+    """Array of the distinct ``path`` and ``type`` of all values in a body.
+
+    The whole body has path ``$``; a member adds ``.`` and its name, an array element
+    ``[]``.  Types are object, array, string, boolean, null, integer, and decimal for numbers
+    with a point or exponent, NaN and infinities.  Half of a surrogate pair in a name shows as
+    U+FFFD.  NULL where the body fails the strict JSON rule."""
+    return _value_types_batch(F.col(body) if isinstance(body, str) else body)
+
+
 def strict_json_ok(body: str) -> bool:
     """Plain-Python form of the JSON rule, for small driver-side checks."""
     return _inspect_one(body)[0]

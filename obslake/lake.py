@@ -13,6 +13,7 @@ below it, so a report that needs several layers shares one lineage:
                write they came from
 ``rows``       typed observations (13 columns), before deduplication
 ``fact``       FACT: the newest row per station hour, with year/month/day
+``valid_fact`` the same from valid rows only, as a rebuild with quarantine publishes it
 ``dimension``  distinct location tuples of FACT
 """
 
@@ -22,6 +23,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obslake.operators.quality import invalid_condition
 from obslake.operators.series import (
     OBSERVATION_COLUMNS,
     latest_per_key,
@@ -78,6 +80,10 @@ class Lake:
     def fact(self) -> DataFrame:
         return latest_per_key(self.rows_lineage)
 
+    @cached_property
+    def valid_fact(self) -> DataFrame:
+        return latest_per_key(self.rows_lineage.filter(~invalid_condition()))
+
     @cached_property
     def dimension(self) -> DataFrame:
         return location_dimension(self.fact)

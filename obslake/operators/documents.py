@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obslake.functions.json_rules import HOURLY_FIELDS, MISSING
+from obslake.functions.json_rules import HOURLY_FIELDS, MISSING, value_types
 from obslake.functions.values import as_date, as_hour
 from obslake.operators.series import inspected, observations_with_lineage, parse_documents
 
@@ -92,3 +92,17 @@ def affected_days(objects: DataFrame, since: str) -> DataFrame:
         .select("landing_id", F.to_date("observed_at").alias("day"))
         .distinct()
     )
+
+
+def schema_drift(objects: DataFrame) -> DataFrame:
+    """Every path and value type that occurs in the objects' bodies.
+
+    ``writes`` counts the writes that hold such a value, ``first_landed_at`` and
+    ``last_landed_at`` are the earliest and latest of them.  A body is reduced to its few
+    distinct paths where it is read, and those are counted before they are shuffled."""
+    return (
+        objects.select("landed_at", F.inline(value_types("body")))
+        .groupBy("path", "type")
+        .agg(F.count(F.lit(1)).alias("writes"), F.min("landed_at").alias("first_landed_at"),
+             F.max("landed_at").alias("last_landed_at"))
+    )

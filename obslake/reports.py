@@ -18,15 +18,17 @@ from obslake.operators import (
     bucket,
     documents,
     gaps,
+    neighbours,
     notifications,
     quality,
+    refetch,
     runs,
     summaries,
     timeseries,
     versions,
 )
 from obslake.operators.series import PUBLISHED_FACT_COLUMNS
-from obslake.sources.landing import bucket_state
+from obslake.sources.landing import bucket_state, only_raw
 
 # ---------------------------------------------------------------- RAW layer
 
@@ -48,6 +50,11 @@ def schema_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Lake(spark, tables_dir).current_raw(documents.schema_contract).drop("landing_id")
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and value type in any RAW write, with its first and last sighting."""
+    return documents.schema_drift(only_raw(Lake(spark, tables_dir).log))
+
+
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows that break a quality rule (they block publication)."""
     return quality.invalid_rows(Lake(spark, tables_dir).rows)
@@ -256,6 +263,12 @@ def rain_events(spark: SparkSession, tables_dir: str, gap_hours: int = 6) -> Dat
     return timeseries.rain_events(Lake(spark, tables_dir).fact, gap_hours)
 
 
+def neighbour_comparison(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Monthly mean temperature of each station beside those of its ``k`` nearest stations."""
+    lake = Lake(spark, tables_dir)
+    return neighbours.neighbour_comparison(lake.locations, lake.fact, k)
+
+
 def fill_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated temperature of every hour missing inside a station's series."""
     return gaps.fill_missing_hours(Lake(spark, tables_dir).fact)
@@ -394,6 +407,12 @@ def run_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_landing_lag(lake.locations, lake.runs, lake.log)
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges to request again per station, so that the fact has every expected hour."""
+    lake = Lake(spark, tables_dir)
+    return refetch.refetch_plan(lake.locations, lake.runs, lake.valid_fact)
+
+
 # ---------------------------------------------------------- notifications
 
 
