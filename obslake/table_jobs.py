@@ -199,6 +199,17 @@ def live_objects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def broken_document_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When documents became unreadable and when a good write repaired them, from the stream."""
+    from obslake.streaming.incidents import watch_documents
+
+    root = scratch_dir(spark, "incidents")
+    return watch_documents(
+        spark, stream_source(tables_dir, "raw_landings"), Lake(spark, tables_dir).log.schema,
+        root, f"{root}/checkpoint",
+    )
+
+
 def stream_upsert_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest row per station hour, upserted from every landed write."""
     from obslake.streaming.jobs import upsert_fact
