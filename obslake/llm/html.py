@@ -28,9 +28,10 @@ _MARKS = re.compile(r"[.,;:!?…。，、；：！？]")
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
-    "strike strong sub sup time tt u var wbr".split())
+    "strike strong sub sup time tt u var wbr math mi mn mo ms mtext mspace mrow mfrac msqrt mroot msub msup msubsup munder "
+    "mover munderover mstyle mpadded mfenced mtable mtr mtd semantics".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("script style template noscript iframe textarea title svg math object select".split())
+_RAW = frozenset("script style template noscript iframe textarea title svg object select annotation annotation-xml".split())
 _OTHER_PARTS = frozenset("nav footer aside button dialog menu".split())
 _MAY_WRAP = frozenset(["form", "fieldset", "head"])
 _ARTICLE = frozenset(["article", "main"])
@@ -44,8 +45,10 @@ _SIBLINGS = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in _S
 _OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner nav navbar "
     "navigation menu breadcrumb breadcrumbs sidebar aside complementary footer contentinfo cookie cookies consent gdpr notice "
-    "notices popup modal overlay share sharing social related recommended newsletter subscribe subscription comment "
-    "comments respond disqus widget toolbar login signup search pagination pager copyright skip".split())
+    "notices popup modal overlay social related recommended newsletter subscribe subscription comment "
+    "comments respond disqus widget copyright".split())
+# Words that name a control of the page, or the subject of a section: their own score decides, at half its value.
+_CONTROL_NAMES = frozenset("share sharing toolbar login signup search pagination pager skip".split())
 _ABOVE_ARTICLE = frozenset(["header", "masthead", "topbar"])
 
 
@@ -77,17 +80,27 @@ def _other_part(tag: str, attributes: str, in_article: bool) -> float:
     return sure
 
 
+def _is_control(attributes: str) -> bool:
+    """Whether class, id or role is a word that often names a control of the page."""
+    return any(
+        (key or alone).lower() in ("class", "id", "role") and not _CONTROL_NAMES.isdisjoint("".join(values).lower().split())
+        for key, *values, alone in _ATTRIBUTE.findall(attributes))
+
+
 class _Page:
     """Text blocks of a page in order, each with its tag path.
 
     Paths are numbered; ``group`` names the container whose paths are smoothed
-    together, and ``in_article`` tells which paths lie in an article element.
+    together, ``parent`` the path around each, ``control`` those in a likely control of
+    the page, and ``in_article`` tells which paths lie in an article element.
     ``parts`` lists elements that may be no part of the article: the one around
     each, and the share of the text that makes it a wrapper."""
 
     def __init__(self, html: str):
         self.paths: dict[tuple[int, str], int] = {}
         self.group = [0]
+        self.parent = [0]
+        self.control = [False]
         self.in_article = [False]
         self.parts = [(0, 0.0)]
         self.blocks: list[tuple[int, str, int, int]] = []  # path, text, length in links, part
@@ -151,7 +164,10 @@ class _Page:
         path = self.paths.setdefault((parent, tag + attributes), len(self.group))
         if path == len(self.group):
             shared = in_article or tag in _WITHIN or tag not in ("div", "body", *_ARTICLE)
-            self.group.append(self.group[parent] if shared else path)
+            named = _is_control(attributes)
+            self.group.append(self.group[parent] if shared and not named else path)
+            self.parent.append(parent)
+            self.control.append(named or self.control[parent])
             self.in_article.append(in_article or tag in _ARTICLE)
         sure = _other_part(tag, attributes, in_article)
         if 0 < sure < 1:
@@ -166,7 +182,6 @@ class _Page:
                 del self.open[i:]
                 break
 
-
     def article_blocks(self) -> list[tuple[int, str, int]]:
         """Path, text and length in links of the blocks that lie in no other part.
 
@@ -197,7 +212,8 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     Character references are decoded and white space inside a block becomes
     one space.  A path stays if its score, or that of its container, reaches
     ``threshold`` times the page's best; outside article elements, a path of
-    links alone goes where the page has other text.  Null html counts as empty."""
+    links alone goes where the page has other text.  A short block between two that
+    stay, in the same element, stays with them.  Null html counts as empty."""
     page = _Page(html or "")
     blocks = page.article_blocks()
     length, marks, linked, count = (defaultdict(int) for _ in range(4))
@@ -206,7 +222,8 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
         marks[path] += len(_MARKS.findall(text))
         linked[path] += in_links
         count[path] += 1
-    own = {p: ((length[p] - linked[p]) / n * (marks[p] / n + 0.5)) ** 0.5 for p, n in count.items()}
+    own = {p: ((length[p] - linked[p]) / n * (marks[p] / n + 0.5)) ** 0.5 * (0.5 if page.control[p] else 1)
+           for p, n in count.items()}
     weighed, weight = defaultdict(float), defaultdict(int)
     for p, score in own.items():
         size = length[p] - linked[p] * page.in_article[p]  # an article's lists of links don't lower its score
@@ -217,7 +234,16 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     plain = any(linked[p] < 0.9 * length[p] for p in own)
     links = {p for p in own if not page.in_article[p] and count[p] > 2 and linked[p] >= 0.9 * length[p]}
     stay = {p for p in own if smooth[p] >= least and not (plain and p in links)}
-    return "\n".join(text for path, text, _ in blocks if path in stay)
+    ends: dict[int, list[int]] = {}  # the first and last block that stays in each element's path
+    for i, (path, _, _) in enumerate(blocks):
+        if path in stay:
+            ends.setdefault(page.parent[path], [i, i])[1] = i
+
+    def enclosed(i: int, path: int) -> bool:
+        first, last = ends.get(page.parent[path], (i, i))
+        return first < i < last and not page.control[path] and linked[path] < 0.9 * length[path]
+
+    return "\n".join(text for i, (path, text, _) in enumerate(blocks) if path in stay or enclosed(i, path))
 
 
 def main_texts(html: Column, threshold: float = 0.3) -> Column:

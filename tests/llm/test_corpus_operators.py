@@ -268,6 +268,24 @@ def test_main_text_keeps_an_articles_lists_of_links():
     assert html.main_text(page) == "\n".join(["Some words, with a point.", *names])
 
 
+def test_main_text_drops_nothing_inside_the_text():
+    words = "Words of some length, as prose has them, and a point."
+    for start, end in (("<article>", "</article>"), ("<div class=text>", "</div>")):
+        for part, kept in (("<div>Short</div>", ["Short"]), ("<div class=caption>A boat</div>", ["A boat"]),
+                           (f"<section id=search><p>{words}</p></section>", [words]),
+                           ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", ["So x=2 holds."]),
+                           ("<div class=search>Find</div>", []), ("<div class=ad>Buy this, now.</div>", [])):
+            page = f"<body><div>Top</div>{start}<p>{words}</p>{part}<p>{words}</p>{end}<div>Rights kept</div></body>"
+            assert html.main_text(page) == "\n".join([words, *kept, words])
+
+
+def test_main_text_of_pages_made_of_div_elements_alone():
+    words = "Words of some length, as prose has them, and a point."
+    page = f"""<div class=a><div class=b><div>Home</div><div>News</div><div>About us</div></div><div class=c><div>{words}</div>
+      <div>Short one.</div><div>{words}</div></div><div class=d><div>More to read</div><div>All rights kept</div></div></div>"""
+    assert html.main_text(page) == f"{words}\nShort one.\n{words}"
+
+
 def test_archives_round_trip(spark):
     long = "é" * 700
     rows = [(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None), (None, "u6", long)]
