@@ -74,6 +74,11 @@ def document_days(spark: SparkSession, path: str) -> DataFrame:
              F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("valid_rows", F.lit(0)).alias("valid_rows"))
 
 
+def document_days_ever(spark: SparkSession, path: str) -> DataFrame:
+    """``object_key, day`` of every indexed write, replaced ones included."""
+    return spark.read.schema(_SCHEMA).parquet(path).select("object_key", F.inline("days")).select("object_key", "day")
+
+
 def covering_documents(spark: SparkSession, path: str, day: str) -> DataFrame:
     """``landing_id, landed_at`` of the documents with typed rows on ``day``."""
     covers = F.exists("days", lambda d: d["day"] == F.to_date(F.lit(day)))

@@ -199,6 +199,16 @@ def live_objects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def event_driven_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact of all documents that notifications say exist, kept from the stream."""
+    from obslake.streaming.fact import follow_bucket
+
+    lake, root = Lake(spark, tables_dir), scratch_dir(spark, "event-fact")
+    return follow_bucket(
+        spark, stream_source(tables_dir, "object_events"), lake.events.schema, lake.log, root, f"{root}/checkpoint",
+    )
+
+
 def broken_document_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When documents became unreadable and when a good write repaired them, from the stream."""
     from obslake.streaming.incidents import watch_documents
