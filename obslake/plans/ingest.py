@@ -10,10 +10,10 @@ reply>}``, and written as UTF-8 at
 under the destination root.  A rerun replaces the same objects; it never adds
 copies.
 
-Writing happens on the executors (``mapInPandas`` over the documents, with
-an Arrow file system for the root), each file first written under a hidden
-temporary name and then moved into place, so readers never see a partial
-object and a retried task simply rewrites it.
+Writing happens on the executors (``mapInArrow`` over the documents, with
+an Arrow file system for the root), one document at a time, each file first
+written under a hidden temporary name and then moved into place, so readers
+never see a partial object and a retried task simply rewrites it.
 
 Command line::
 
@@ -27,7 +27,7 @@ import argparse
 import sys
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,10 +93,11 @@ def _land_partition(root: str):
     def land(batches):
         fs, base = _file_system(root)
         base = base.rstrip("/")
-        for pdf in batches:
+        for batch in batches:
+            keys, documents = batch.columns
             sizes = []
-            for key, doc in zip(pdf["object_key"], pdf["document"]):
-                data = doc.encode("utf-8")
+            for key, doc in zip(keys.to_pylist(), documents):
+                data = doc.as_py().encode("utf-8")
                 path = f"{base}/{key}"
                 folder, name = path.rsplit("/", 1)
                 fs.create_dir(folder, recursive=True)
@@ -105,7 +106,7 @@ def _land_partition(root: str):
                     out.write(data)
                 fs.move(temporary, path)
                 sizes.append(len(data))
-            yield pd.DataFrame({"object_key": pdf["object_key"], "bytes": sizes})
+            yield pa.RecordBatch.from_arrays([keys, pa.array(sizes, pa.int64())], ["object_key", "bytes"])
 
     return land
 
@@ -113,7 +114,7 @@ def _land_partition(root: str):
 def land_documents(documents: DataFrame, root: str) -> int:
     """Write ``object_key, document`` rows as files under ``root``; returns
     the number of objects written."""
-    written = documents.select("object_key", "document").mapInPandas(
+    written = documents.select("object_key", "document").mapInArrow(
         _land_partition(root), "object_key string, bytes long"
     )
     return written.count()
