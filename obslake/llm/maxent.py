@@ -16,17 +16,18 @@ features are hashed to, up to what every task can hold.
 from __future__ import annotations
 
 import secrets
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obslake.llm.common import column, materialise, nonempty, ranges, words
+from obslake.llm.common import column, materialise, nonempty, ranges
 
 END = b""  # no word is empty, so this stands for the end of a text
 _SIDE = 32  # word classes, words in each, and shape classes
@@ -41,21 +42,29 @@ _CHUNK = 2048
 _BATCH = 8192
 _ALONE = 64
 _HELD = 8 * _BATCH
-_FLUSH = 400_000
+_TEXT_BYTES = 1 << 25
 _PIECES = 16
 _WORDS_A_TASK = 1 << 22
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
-_ENDINGS = b".,;:!?*#$%&|)'\""
+_ENDINGS = [*".,;:!?*#$%&|)'\""]
+_DIGITS = [*"0123456789"]
 
 
-def shape(word: bytes) -> int:
-    """Class of a word by its last character and whether it is plain ASCII, 0 to 31."""
-    if not word:
-        return 0
-    last = word[-1:]
-    at = _ENDINGS.find(last)
-    ending = at + 1 if at >= 0 else 0
-    return (ending if not last.isdigit() else 3) + 16 * (not word.isascii())
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with A-Z lower-cased, and an empty one for its end.
+
+    The space put behind a text makes the split end on the empty word."""
+    lower = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string()))
+    spaced = pc.binary_join_element_wise(lower, "", " ", null_handling="replace")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
+
+
+def shapes(found: pa.Array) -> np.ndarray:
+    """Classes of words by their last character and whether they are plain ASCII, 0 to 31."""
+    found = found.cast(pa.binary())
+    last = pc.index_in(pc.binary_slice(found, -1), value_set=pa.array(_ENDINGS + _DIGITS, pa.binary()))
+    last = pc.fill_null(last, -1).to_numpy() + 1
+    return np.where(last > len(_ENDINGS), 3, last) + 16 * pc.invert(pc.string_is_ascii(found.view(pa.string()))).to_numpy(False)
 
 
 @dataclass
@@ -73,16 +82,18 @@ class Vocabulary:
     shape_total: np.ndarray
     shape_distinct: np.ndarray
 
-    def encode(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
-        """Word ids of a text and its end; words outside the table get ids behind it, by shape."""
-        found = words(text or b"")
-        found.append(END)
-        size = len(self.ids)
-        ids = np.fromiter(map(self.ids.get, found, [-1] * len(found)), np.int64, len(found))
-        rare = np.flatnonzero(ids < 0)
-        others = [found[i] for i in rare.tolist()]
-        ids[rare] = [size + shape(w) for w in others]
-        return ids, others
+    @cached_property
+    def table(self) -> pa.Array:
+        return pa.array(self.ids, pa.binary()).view(pa.string())
+
+    def encode(self, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and which of them are outside the table; those get ids behind it, by shape."""
+        ids = pc.index_in(found, value_set=self.table)
+        rare = ids.is_null()
+        ids, others = pc.fill_null(ids, 0).to_numpy().astype(np.int64), shapes(found.filter(rare))
+        rare = rare.to_numpy(False)
+        ids[rare] = len(self.ids) + others
+        return ids, rare
 
     def classes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word, and its place in the class or -1 where counts decide."""
@@ -96,10 +107,16 @@ def table_rows(distinct: int) -> int:
     return min(max(1 << (distinct // _WORDS_A_ROW).bit_length(), 1 << 10), _MOST_ROWS)
 
 
-def features(ids: np.ndarray, size: int) -> np.ndarray:
-    """Features of the words before each position, four columns, hashed to ``size`` rows."""
-    before = np.concatenate([np.full(3, 0xFFFFFF), ids[:-1]]).astype(np.uint32)
-    one, two, three = before[2:], before[1:-1], before[:-2]
+def features(ids: np.ndarray, size: int, starts: np.ndarray | int = 0) -> np.ndarray:
+    """Features of the words before each position, four columns, hashed to ``size`` rows.
+
+    Texts begin at ``starts``; each knows only its own words."""
+    before = np.full((3, len(ids) + 3), 0xFFFFFF, np.uint32)
+    for back, words_ in enumerate(before, 1):
+        words_[back:len(ids)] = ids[:-back]
+        for at in range(back):
+            words_[starts + at] = 0xFFFFFF
+    one, two, three = before[:, :len(ids)]
     codes = np.stack([one, two, three, one * np.uint32(0x01000193) ^ two], axis=1)
     return ((codes + np.arange(1, 5, dtype=np.uint32)) * _MIX >> np.uint32(33 - size.bit_length())).astype(np.int64)
 
@@ -234,21 +251,35 @@ def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     table.view(item)[rows, 0] = values.view(item)[:, 0]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are not empty, in parts of about ``_TEXT_BYTES`` where they hold more text."""
+    for batch in nonempty(batches):
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(column(batch, "text")), 0).to_numpy(), dtype=np.int64)
+        cuts = np.searchsorted(sizes, np.linspace(0, sizes[-1], max(round(sizes[-1] / _TEXT_BYTES), 1) + 1)[1:-1])
+        for start, end in pairwise(np.unique([0, *cuts, batch.num_rows]).tolist()):
+            yield batch.slice(start, end - start)
+
+
+def _passages(offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Whole texts of about ``_HELD`` words together: where their words are, and where in there each text starts."""
+    firsts = np.searchsorted(offsets, np.arange(0, offsets[-1], _HELD))
+    for first, end in pairwise(np.unique([*firsts, len(offsets) - 1]).tolist()):
+        yield slice(offsets[first], offsets[end]), offsets[first:end] - offsets[first]
+
+
 def examples(batches: Iterator[pa.RecordBatch], known: Vocabulary, size: int) -> Iterator[np.ndarray]:
     """Four features, class and place of every word and text end, in steps of up to ``_BATCH`` rows."""
-    held, waiting = [], 0
-    for batch in nonempty(batches):
-        for text in column(batch, "text"):
-            ids, _ = known.encode(text.as_py())
-            held.append(np.column_stack([features(ids, size), *known.classes(ids)]))
-            waiting += len(ids)
-            if waiting >= _HELD:
-                joined, full = np.concatenate(held), waiting - waiting % _BATCH
-                yield from np.split(joined[:full], full // _BATCH)
-                held, waiting = [joined[full:].copy()], waiting - full
-    if waiting:
-        joined = np.concatenate(held)
-        yield from (joined[at:at + _BATCH] for at in range(0, waiting, _BATCH))
+    held = np.zeros((0, 6), np.int64)
+    for batch in _slices(batches):
+        found = tokens(column(batch, "text"))
+        ids, _ = known.encode(found.flatten())
+        for part, starts in _passages(found.offsets.to_numpy()):
+            held = np.concatenate([held, np.column_stack([features(ids[part], size, starts), *known.classes(ids[part])])])
+            full = len(held) - len(held) % _BATCH
+            yield from (held[at:at + _BATCH] for at in range(0, full, _BATCH))
+            held = held[full:].copy()
+    if len(held):
+        yield held
 
 
 def _tally_here(batches: Iterator[pa.RecordBatch], known: Vocabulary, size: int) -> Iterator[pa.RecordBatch]:
@@ -308,26 +339,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     """Count all words and text ends of ``texts`` (text binary): (word, shape, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for batch in nonempty(batches):
-            for text in column(batch, "text"):
-                counts.update(words(text.as_py() or b""))
-                if len(counts) > _FLUSH:
-                    yield rows(counts)
-                    counts.clear()
-            counts[END] += batch.num_rows
-        yield rows(counts)
-
-    def rows(counts: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                          names=["word", "n"])
+        for batch in _slices(batches):
+            words, n = pc.value_counts(tokens(column(batch, "text")).flatten()).flatten()
+            yield pa.RecordBatch.from_arrays([words.cast(pa.binary()), n], names=["word", "n"])
 
     @F.arrow_udf("int")
-    def shapes(found: pa.Array) -> pa.Array:
-        return pa.array([shape(w.as_py()) for w in found], pa.int32())
+    def shape(found: pa.Array) -> pa.Array:
+        return pa.array(shapes(found), pa.int32())
 
     counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return materialise(counted.select("word", shapes("word").alias("shape"), "n", F.xxhash64("word").alias("key")), "word-counts")
+    return materialise(counted.select("word", shape("word").alias("shape"), "n", F.xxhash64("word").alias("key")), "word-counts")
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -416,32 +437,27 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 1) -> DataF
         logs = np.log10(np.concatenate([table.counts + 0.1, np.ones(_SIDE)]))  # of rare words the join adds its part
         divisor = np.log10(table.shape_total + 0.1 * (table.shape_distinct + 1))
         row = secrets.randbits(62)
-        for batch in nonempty(batches):
-            out, held, waiting = [], [], 0
-            documents = zip(column(batch, "doc_id").to_pylist(), column(batch, "held_out").to_pylist(), column(batch, "text"),
-                            strict=True)
-            for left, (doc_id, held_out_, text) in zip(range(batch.num_rows - 1, -1, -1), documents, strict=True):
-                held.append((doc_id, held_out_, *table.encode(text.as_py())))
-                waiting += len(held[-1][2])
-                if left and waiting < _HELD:
-                    continue
-                ids = np.concatenate([h[2] for h in held])
-                starts = np.cumsum([0] + [len(h[2]) for h in held[:-1]])
-                classes, places = table.classes(ids)
-                sum_logs = logs[ids]
-                found = model.score(np.concatenate([features(h[2], len(model.outer)) for h in held]), classes, places) / np.log(10)
+        for batch in _slices(batches):
+            found = tokens(column(batch, "text"))
+            offsets, words = found.offsets.to_numpy(), found.flatten()
+            ids, rare = table.encode(words)
+            by_counts, by_model = [], []
+            for part, starts in _passages(offsets):
+                classes, places = table.classes(ids[part])
+                sum_logs = logs[ids[part]]
+                scores = model.score(features(ids[part], len(model.outer), starts), classes, places) / np.log(10)
                 by_count = places < 0
-                found[by_count] += sum_logs[by_count] - divisor[classes[by_count] - _SIDE]
-                for (doc, out_, own, rare), by_counts, by_model in zip(
-                        held, np.add.reduceat(sum_logs, starts).tolist(), np.add.reduceat(found, starts).tolist(), strict=True):
-                    row += 1
-                    out.append((row, doc, out_, len(own), len(own) - len(rare), by_counts - base * len(own), by_model, rare))
-                held, waiting = [], 0
-            names = [c.split()[0] for c in _SCORED.split(", ")]
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.binary())]
+                scores[by_count] += sum_logs[by_count] - divisor[classes[by_count] - _SIDE]
+                by_counts.append(np.add.reduceat(sum_logs, starts))
+                by_model.append(np.add.reduceat(scores, starts))
+            n_tokens, rare_before = np.diff(offsets), np.concatenate([[0], np.cumsum(rare)])[offsets]
+            others = pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), words.filter(pa.array(rare)).cast(pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
+                [pa.array(row + np.arange(batch.num_rows)), column(batch, "doc_id").cast(pa.int64()), column(batch, "held_out"),
+                 pa.array(n_tokens, pa.int64()), pa.array(n_tokens - np.diff(rare_before), pa.int64()),
+                 pa.array(np.concatenate(by_counts) - base * n_tokens), pa.array(np.concatenate(by_model)), others],
+                names=[c.split()[0] for c in _SCORED.split(", ")])
+            row += batch.num_rows
 
     scored = materialise(rows.mapInArrow(score, _SCORED).withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word))), "scored")
     looked_up = scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key", "left")

@@ -8,11 +8,13 @@ import math
 import os
 import random
 import struct
+import sys
 import zlib
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,6 +201,25 @@ def test_short_texts_and_text_ends_are_learned(spark):
     assert (classes == ends).all(axis=1).sum() == len(texts)
 
 
+def test_model_texts_are_encoded_together():
+    texts = [None, "", " \t", "One two\x0bTHREE", "\u00c9t\u00e9\x1cx 12. ", "two", "unseen\u00a0word, two one"] * 300
+    found = maxent.tokens(pa.array(texts))
+    want = [[*(t or "").encode().lower().split(), maxent.END] for t in texts]
+    assert [[w.encode() for w in ws] for ws in found.to_pylist()] == want
+    ids = {maxent.END: 0, b"two": 1, b"one": 2}
+    known = maxent.Vocabulary(ids, np.ones(3), np.zeros(35, np.int64), 3, 3, np.zeros(32), np.zeros(32))
+    batch = pa.RecordBatch.from_arrays([pa.array(texts).cast(pa.binary())], names=["text"])
+    calls = []
+    sys.setprofile(lambda frame, event, _: calls.append(event))
+    try:
+        together = np.concatenate([*maxent.examples(iter([batch]), known, 1024)])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < len(texts)  # the work per text and word is left to numpy and Arrow
+    alone = [part for i in range(7) for part in maxent.examples(iter([batch.slice(i, 1)]), known, 1024)]
+    assert (together == np.concatenate(alone * 300)).all()
+
+
 def test_model_scores_are_log_softmax_of_summed_weights():
     rng = np.random.default_rng(3)
     size, n = 1 << 10, 5000
